@@ -56,3 +56,35 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run pandas functions on executors call this first. The
+    package is zipped once per application and distributed with
+    ``addPyFile``, so it also works when the caller did not install it on the
+    cluster. An already importable package (e.g. installed) is still shipped;
+    the zip is tiny.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="capacity-kb-pkg-")
+    path = os.path.join(folder, "capacity_kb.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.join("capacity_kb", os.path.relpath(full, root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
