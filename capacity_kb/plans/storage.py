@@ -60,3 +60,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    fs, p = _fs(spark, source)
+    _, q = _fs(spark, target)
+    return bool(fs.rename(p, q))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never a caller's path)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
