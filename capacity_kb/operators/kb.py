@@ -177,7 +177,7 @@ FROM snap GROUP BY text HAVING count(*) >= 2
 """
 
 
-def knowledge_base_changes_sql(from_version: int, to_version: int) -> str:
+def knowledge_base_changes_sql(from_version, to_version) -> str:
     def snap(v):
         return f"""(SELECT id, week, week_start, warehouse, doc_type, text FROM (
           SELECT *, row_number() OVER (PARTITION BY id ORDER BY commit_version DESC,
