@@ -314,3 +314,22 @@ def rag_answers(spark, root):
     q = _t(spark, root, "questions")
     answers = rag.rag_answers(q, _hits(spark, root), rag.extractive_answer, concurrency=8)
     return write_answers(answers, fresh_dir(spark, "rag-answers"))
+
+
+# Load window merged by the incremental job: lines loaded in [start, end).
+INCREMENTAL_WINDOW = ("2026-01-01 00:00:00", "2026-10-01 00:00:00")
+
+
+def volume_ingest(spark, root):
+    from capacity_kb.plans.ingest import ingest_volume_lines
+    from capacity_kb.sources.tables import table_path
+    work = fresh_dir(spark, "volume-ingest")
+    out = ingest_volume_lines(spark, table_path(root, "volume_lines"), f"{work}/clean", f"{work}/quarantine")
+    return out["clean"]
+
+
+def incremental_facts_upsert(spark, root):
+    from capacity_kb.plans.incremental import incremental_facts_upsert as merge
+    t1, t2 = INCREMENTAL_WINDOW
+    return merge(spark, _t(spark, root, "volume_lines"), _t(spark, root, "capacities"), _t(spark, root, "sites"),
+                 t1, t2, fresh_dir(spark, "incremental-facts"))
