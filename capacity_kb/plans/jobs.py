@@ -333,3 +333,19 @@ def incremental_facts_upsert(spark, root):
     t1, t2 = INCREMENTAL_WINDOW
     return merge(spark, _t(spark, root, "volume_lines"), _t(spark, root, "capacities"), _t(spark, root, "sites"),
                  t1, t2, fresh_dir(spark, "incremental-facts"))
+
+
+# ---- clusters
+def vector_clusters(spark, root):
+    from capacity_kb.operators.clusters import vector_clusters as clusters
+    return clusters(_index(spark, root), 16)
+
+
+def near_duplicate_documents(spark, root):
+    from capacity_kb.operators.clusters import near_duplicate_documents as pairs
+    return pairs(_index(spark, root), 0.98)
+
+
+def approximate_top_k_search(spark, root):
+    from capacity_kb.operators.clusters import approximate_top_k_search as approx
+    return approx(_t(spark, root, "questions"), _index(spark, root), VECTOR_DIM)
