@@ -2,16 +2,18 @@
 
 Lines are de-duplicated within a watermark, joined to the static capacity
 table (only sites with a positive capacity), and folded per (site, week) by
-``applyInPandasWithState``: the state holds the running volume and whether
-the alert was already raised, so a later crossing after a dip raises
-nothing. Within a micro-batch a key's lines are applied in
-(loaded_at, line_id) order; batches arrive in load order. The file sink
+``applyInPandasWithState`` keyed by site: the state holds, per week, the
+running volume and whether the alert was already raised, so a later crossing
+after a dip raises nothing. One call folds all of a site's new lines of a
+micro-batch, vectorized per week; within a week lines are applied in
+(loaded_at, line_id) order, and batches arrive in load order. The file sink
 with its checkpoint commits each batch's alerts exactly once, also across
 restarts.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,25 +27,39 @@ from capacity_kb.sources.tables import stream_table
 
 ALERT_SCHEMA = ("site_id long, week_start date, alert_line_id long, alert_loaded_at timestamp, "
                 "running_volume long, capacity long")
-STATE_SCHEMA = "running long, alerted boolean"
+# Per site: the weeks seen so far with their running volume and whether they already alerted.
+STATE_SCHEMA = "weeks array<date>, running array<long>, alerted array<boolean>"
+_ALERT_COLUMNS = ["site_id", "week_start", "alert_line_id", "alert_loaded_at", "running_volume", "capacity"]
 
 
 def _fold(key, batches, state):
-    running, alerted = (state.get if state.exists else (0, False))
-    site_id, week_start = key
-    out = []
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "line_id"], kind="mergesort")
-    capacity = int(rows["capacity"].iloc[0])
-    for line_id, loaded_at, units in zip(rows["line_id"], rows["loaded_at"], rows["units"]):
-        running += int(units)
-        if not alerted and running > capacity:
-            alerted = True
-            out.append((site_id, week_start, int(line_id), loaded_at, running, capacity))
-    state.update((running, alerted))
-    if out:
-        yield pd.DataFrame(out, columns=["site_id", "week_start", "alert_line_id", "alert_loaded_at",
-                                         "running_volume", "capacity"])
+    """Apply one site's new lines, all of its weeks at once (one call per site per batch)."""
+    (site_id,) = key
+    if state.exists:
+        weeks, running, alerted = state.get
+        known = {w: (int(r), bool(a)) for w, r, a in zip(weeks, running, alerted)}
+    else:
+        known = {}
+    rows = (pd.concat(list(batches), ignore_index=True)
+            .sort_values(["week_start", "loaded_at", "line_id"], kind="mergesort").reset_index(drop=True))
+    offset = rows["week_start"].map(lambda w: known.get(w, (0, False))[0]).to_numpy(dtype=np.int64)
+    done = rows["week_start"].map(lambda w: known.get(w, (0, False))[1]).to_numpy(dtype=bool)
+    totals = offset + rows.groupby("week_start", sort=False)["units"].cumsum().to_numpy(dtype=np.int64)
+    capacity = rows["capacity"].to_numpy(dtype=np.int64)
+    crossing = rows[(totals > capacity) & ~done].assign(running_volume=totals[(totals > capacity) & ~done])
+    first = crossing.groupby("week_start", sort=False).head(1)
+    for w, total in zip(rows["week_start"], totals):
+        known[w] = (int(total), known.get(w, (0, False))[1])
+    for w in first["week_start"]:
+        known[w] = (known[w][0], True)
+    ordered = sorted(known)
+    state.update((ordered, [known[w][0] for w in ordered], [known[w][1] for w in ordered]))
+    if len(first):
+        yield pd.DataFrame({"site_id": first["site_id"].to_numpy(), "week_start": first["week_start"].to_numpy(),
+                            "alert_line_id": first["line_id"].to_numpy(),
+                            "alert_loaded_at": first["loaded_at"].to_numpy(),
+                            "running_volume": first["running_volume"].to_numpy(),
+                            "capacity": first["capacity"].to_numpy()})[_ALERT_COLUMNS]
 
 
 def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFrame, path: str, checkpoint: str,
@@ -58,7 +74,7 @@ def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFra
              .dropDuplicatesWithinWatermark(["line_id"])
              .withColumn("week_start", monday_of("expected_on"))
              .join(cap, "site_id"))
-    alerts = (lines.groupBy("site_id", "week_start")
+    alerts = (lines.groupBy("site_id")
               .applyInPandasWithState(_fold, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
     query = (alerts.writeStream.format("parquet").option("path", path)
              .option("checkpointLocation", checkpoint).outputMode("append")
