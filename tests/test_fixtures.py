@@ -168,3 +168,28 @@ def test_keyed_draws_do_not_depend_on_partitioning(spark):
     f2 = planning.seasonal_forecast_expansion(sites.repartition(5), "2027-01-10").collect()
     assert sorted(f1) == sorted(f2) and min(r.forecast for r in f1) >= 20000
     assert len(f1) == 399 * 10
+
+
+def test_conform_schema_and_scan(spark, tmp_path):
+    from capacity_kb.sources.conform import conform_schema, scan_table
+    raw = spark.createDataFrame([("1", "2024-01-01", "5.5", "x"), ("oops", "not a date", "NaN", "y")],
+                                "week string, day string, ratio string, extra string")
+    schema = T.StructType([T.StructField("week", T.IntegerType()), T.StructField("day", T.DateType()),
+                           T.StructField("ratio", T.DoubleType()), T.StructField("missing", T.StringType())])
+    rows = conform_schema(raw, schema).collect()
+    assert rows[0] == (1, D(2024, 1, 1), 5.5, None) and rows[1] == (None, None, None, None)
+    raw.write.parquet(str(tmp_path / "t"))
+    top = scan_table(spark, str(tmp_path / "t"), ["week", "extra"], ["extra"], 1).collect()
+    assert [tuple(r) for r in top] == [("1", "x")]
+
+
+def test_route_questions_quarantines_invalid(spark, tmp_path):
+    from capacity_kb.plans.questions import route_questions
+    q = spark.createDataFrame(  # made-up questions
+        [(1, " Which  sites\\n overflow? ", 5, None, [1.0] * 32, None),
+         (2, "   ", 0, {"week": "54", "colour": "red"}, None, None),
+         (3, "ok", None, {"week": "07"}, [0.0] * 32, None)], SCHEMAS["questions"])
+    valid = route_questions(q, str(tmp_path / "quarantine"))
+    assert [r.question_id for r in valid.collect()] == [1]
+    bad = {r.question_id: r.problems for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
+    assert bad == {2: ["no_text", "no_vector", "unknown_filter", "bad_week", "no_docs"], 3: ["bad_vector"]}
