@@ -313,7 +313,8 @@ def model_text_search(questions: DataFrame, snapshot: DataFrame, embed, dim: int
     q = (questions.where(F.col("question").isNotNull() & (F.length(F.trim("question")) > 0))
          .withColumn("model_vector", encode("question")))
     hits = rank_candidates(knn_candidates(docs, prepare_queries(q, dim, vector="model_vector"), **blocks))
-    return hits.join(snapshot.select("id", "doc_type", "warehouse", "week"), "id")
+    return (hits.join(snapshot.select("id", "doc_type", "warehouse", "week"), "id")
+            .select("question_id", "rank", "id", "score", "doc_type", "warehouse", "week"))
 
 
 def _questions_sql(dim: int = 32) -> str:
