@@ -32,17 +32,27 @@ class FactStore:
     def version(self) -> int:
         return len(self.log())
 
+    def folder(self) -> str:
+        log = self.log()
+        return log[-1]["folder"] if log else ""
+
     def volumes(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/volumes/v{self.version():08d}")
+        return self.spark.read.parquet(f"{self.path}/volumes/{self.folder()}")
 
     def facts(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/facts/v{self.version():08d}")
+        return self.spark.read.parquet(f"{self.path}/facts/{self.folder()}")
 
     def commit(self, volumes: DataFrame, facts: DataFrame, window: dict) -> None:
+        """Write both tables into new folders, then record the window (the commit point)."""
+        used = (set(storage.list_names(self.spark, f"{self.path}/facts"))
+                | set(storage.list_names(self.spark, f"{self.path}/volumes")))
         v = self.version() + 1
-        volumes.write.mode("overwrite").parquet(f"{self.path}/volumes/v{v:08d}")
-        facts.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/facts/v{v:08d}")
-        storage.write_json(self.spark, f"{self.path}/_windows.json", self.log() + [window])
+        while f"v{v:08d}" in used:
+            v += 1
+        name = f"v{v:08d}"
+        volumes.write.mode("errorifexists").parquet(f"{self.path}/volumes/{name}")
+        facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{self.path}/facts/{name}")
+        storage.write_json(self.spark, f"{self.path}/_windows.json", self.log() + [{**window, "folder": name}])
 
 
 def _window_volumes(lines: DataFrame, start, end) -> DataFrame:

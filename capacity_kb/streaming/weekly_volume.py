@@ -32,6 +32,10 @@ def _write_increments(path: str, lateness_days: int):
         marker = f"{path}/_batches/{batch_id:012d}"
         if storage.exists(spark, marker):
             return
+        if storage.exists(spark, f"{path}/increments/batch_id={batch_id}"):
+            # The append of this batch committed before the marker was written.
+            storage.write_text(spark, marker, "done")
+            return
         ok = accepted(lateness_days)
         inc = (batch.groupBy("site_id", "week_start")
                .agg(F.sum(F.when(ok, F.col("units"))).alias("forecast"),
@@ -39,7 +43,8 @@ def _write_increments(path: str, lateness_days: int):
                     F.max(F.when(ok, F.col("loaded_at"))).alias("last_loaded_at"),
                     F.count_if(~ok).alias("dropped_lines"))
                .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        inc.write.mode("overwrite").parquet(f"{path}/increments/batch_id={batch_id:012d}")
+        # An append commits atomically, so a batch folder is either complete or absent.
+        inc.write.mode("append").partitionBy("batch_id").parquet(f"{path}/increments")
         storage.write_text(spark, marker, "done")
     return write
 
