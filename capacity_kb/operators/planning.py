@@ -132,3 +132,22 @@ SELECT site_id, week_start, week, forecast, capacity,
        WHEN capacity <> 0 THEN 'normal' END AS status
 FROM p
 """
+
+
+def capacity_gap_next_weeks(projection: DataFrame, high: float = 0.9) -> DataFrame:
+    """Extra weekly capacity each projected site-week needs to stay at or below the ``high`` band.
+
+    ``extra_capacity`` is the smallest whole number of units that brings the
+    projected utilization to ``high`` or below (0 when it already is).
+    """
+    needed = F.ceil(F.col("forecast").cast("double") / F.lit(float(high))).cast("long")
+    return projection.select("site_id", "week_start", "week", "forecast", "capacity", "utilization", "status",
+                             F.greatest(needed - F.col("capacity"), F.lit(0)).cast("long").alias("extra_capacity"))
+
+
+CAPACITY_GAP_NEXT_WEEKS_SQL = FORECAST_NEXT_WEEKS_SQL.replace(
+    """SELECT site_id, week_start, week, forecast, capacity,
+  CASE WHEN capacity = 0""", """, nw AS (SELECT site_id, week_start, week, forecast, capacity,
+  CASE WHEN capacity = 0""", 1).rstrip() + """)
+SELECT *, greatest(ceil(forecast::DOUBLE / 0.9::DOUBLE)::BIGINT - capacity, 0)::BIGINT AS extra_capacity FROM nw
+"""

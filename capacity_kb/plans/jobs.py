@@ -349,3 +349,15 @@ def near_duplicate_documents(spark, root):
 def approximate_top_k_search(spark, root):
     from capacity_kb.operators.clusters import approximate_top_k_search as approx
     return approx(_t(spark, root, "questions"), _index(spark, root), VECTOR_DIM)
+
+
+def capacity_gap_next_weeks(spark, root):
+    f = _facts(spark, root)
+    return planning.capacity_gap_next_weeks(planning.forecast_next_weeks(planning.seasonal_profile_fit(f), f))
+
+
+def index_recall_report(spark, root):
+    from capacity_kb.operators.clusters import approximate_top_k_search as approx
+    from capacity_kb.operators.clusters import index_recall_report as report
+    q, idx = _t(spark, root, "questions"), _index(spark, root)
+    return report(search.question_top_k_search(q, idx, VECTOR_DIM), approx(q, idx, VECTOR_DIM))

@@ -55,3 +55,13 @@ def test_approximate_search_recall_and_exact_scores(spark):
         recalls.append(len(merged) / len(g))
     assert np.mean(recalls) >= 0.9
     assert set(approx.question_id) <= set(exact.question_id)
+
+
+def test_recall_report_counts(spark):
+    root = data_dir("sf0.01")
+    q, idx = read_table(spark, root, "questions"), jobs._index(spark, root)
+    exact = search.question_top_k_search(q, idx)
+    report = clusters.index_recall_report(exact, clusters.approximate_top_k_search(q, idx)).toPandas()
+    assert set(report.question_id) == {r.question_id for r in exact.select("question_id").distinct().collect()}
+    assert ((report.matched <= report.exact_hits) & (report.recall.between(0, 1))).all()
+    assert report.recall.mean() >= 0.9

@@ -61,6 +61,7 @@ CASES = {
     "chat_messages": rag.CHAT_MESSAGES_SQL,
     "question_validation": rag.QUESTION_VALIDATION_SQL,
     "forecast_refresh": refresh_plan.FORECAST_REFRESH_SQL,
+    "capacity_gap_next_weeks": planning.CAPACITY_GAP_NEXT_WEEKS_SQL,
 }
 
 
