@@ -24,6 +24,7 @@ from capacity_kb.operators.facts import site_capacity
 from capacity_kb.operators.lines import is_valid_line
 from capacity_kb.session import ship_package
 from capacity_kb.sources.tables import stream_table
+from capacity_kb.streaming.runner import run_available_now
 
 ALERT_SCHEMA = ("site_id long, week_start date, alert_line_id long, alert_loaded_at timestamp, "
                 "running_volume long, capacity long")
@@ -76,10 +77,8 @@ def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFra
              .join(cap, "site_id"))
     alerts = (lines.groupBy("site_id")
               .applyInPandasWithState(_fold, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-    query = (alerts.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available_now(spark, alerts.writeStream.format("parquet").option("path", path)
+                      .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.schema(ALERT_SCHEMA).parquet(path)
 
 

@@ -16,6 +16,7 @@ from capacity_kb.operators.rag import ANSWER_SCHEMA, extractive_answer, rag_answ
 from capacity_kb.operators.search import question_top_k_search
 from capacity_kb.plans import storage
 from capacity_kb.sources.tables import stream_table
+from capacity_kb.streaming.runner import run_available_now
 
 
 def stream_question_answers(spark: SparkSession, source: str, index: DataFrame, path: str, checkpoint: str,
@@ -36,7 +37,5 @@ def stream_question_answers(spark: SparkSession, source: str, index: DataFrame,
         rag_answers(new, hits, complete, concurrency=concurrency).write.mode("append").parquet(f"{path}/answers")
         storage.write_text(s, marker, "done")
 
-    query = (questions.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available_now(spark, questions.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint))
     return spark.read.schema(ANSWER_SCHEMA).parquet(f"{path}/answers")

@@ -19,6 +19,7 @@ from capacity_kb.functions.calendar import monday_of
 from capacity_kb.operators.lines import is_valid_line
 from capacity_kb.plans import storage
 from capacity_kb.sources.tables import stream_table
+from capacity_kb.streaming.runner import run_available_now
 
 
 def accepted(lateness_days: int) -> F.Column:
@@ -58,9 +59,8 @@ def stream_weekly_volume(spark: SparkSession, source: str, path: str, checkpoint
              .withWatermark("loaded_at", f"{lateness_days} days")
              .dropDuplicatesWithinWatermark(["line_id"])
              .withColumn("week_start", monday_of("expected_on")))
-    query = (lines.writeStream.foreachBatch(_write_increments(path, lateness_days))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available_now(spark, lines.writeStream.foreachBatch(_write_increments(path, lateness_days))
+                      .option("checkpointLocation", checkpoint))
     return current_weekly_volume(spark, path)
 
 
