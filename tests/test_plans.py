@@ -1,6 +1,5 @@
 """Writing jobs: reruns change nothing, restarts resume, results equal a rebuild."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
