@@ -24,8 +24,8 @@ def change_rank(change_type: F.Column) -> F.Column:
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Identical repeated change rows count once."""
-    return changes.dropDuplicates(["id", "commit_version", "change_type"])
+    """Identical repeated change rows count once (copies agree on every column)."""
+    return changes.distinct()
 
 
 def latest_changes(changes: DataFrame, version: int | F.Column | None = None) -> DataFrame:

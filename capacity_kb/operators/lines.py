@@ -26,8 +26,10 @@ def clean_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame
     """
     keep = ["line_id", "site_id", "expected_on", "units"] + [c for c in (columns or []) if c not in
                                                              ("line_id", "site_id", "expected_on", "units")]
+    # Copies of a line are identical rows, so DISTINCT over the kept columns keeps one per line_id;
+    # unlike a first-value aggregate it stays a hash aggregate when string columns are kept.
     return (lines.select(*keep).where(is_valid_line())
-            .dropDuplicates(["line_id"])
+            .distinct()
             .withColumn("week_start", monday_of("expected_on")))
 
 
@@ -59,7 +61,7 @@ def quarantine_volume_lines(lines: DataFrame) -> DataFrame:
               .otherwise("missing_units"))
     return (lines.select("line_id", "site_id", "expected_on", "units", "batch_ref", "loaded_at")
             .where(~is_valid_line())
-            .dropDuplicates(["line_id"])
+            .distinct()
             .select("line_id", reason.alias("reason"), "batch_ref", "loaded_at"))
 
 

@@ -29,7 +29,7 @@ def _existing(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFrame
 
 def clean_volume_lines(lines: DataFrame) -> DataFrame:
     """Valid lines once per ``line_id`` with normalized flow and ``week_start``."""
-    return (lines.where(is_valid_line()).dropDuplicates(["line_id"])
+    return (lines.where(is_valid_line()).distinct()
             .select("line_id", "site_id", "expected_on", monday_of("expected_on").alias("week_start"), "units",
                     normalized_flow(F.col("flow"), None).alias("flow"), "supplier_ref", "loaded_at", "batch_ref",
                     "remark"))
