@@ -359,5 +359,6 @@ def capacity_gap_next_weeks(spark, root):
 def index_recall_report(spark, root):
     from capacity_kb.operators.clusters import approximate_top_k_search as approx
     from capacity_kb.operators.clusters import index_recall_report as report
-    q, idx = _t(spark, root, "questions"), _index(spark, root)
+    from capacity_kb.session import materialize
+    q, idx = _t(spark, root, "questions"), materialize(_index(spark, root))
     return report(search.question_top_k_search(q, idx, VECTOR_DIM), approx(q, idx, VECTOR_DIM))

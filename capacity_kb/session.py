@@ -88,3 +88,13 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("capacity_kb", os.path.relpath(full, root)))
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Checkpoint a DataFrame reused several times: its lineage is cut and it is computed once.
+
+    The checkpoint goes to the shared checkpoint folder (reliable, survives
+    lost executors), never to executor-local storage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
