@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from capacity_kb.functions.calendar import monday_of
 from capacity_kb.operators.facts import site_capacity
 from capacity_kb.operators.lines import is_valid_line
-from capacity_kb.session import ship_package
+from capacity_kb.session import materialize, ship_package
 from capacity_kb.sources.tables import stream_table
 from capacity_kb.streaming.runner import run_available_now
 
@@ -67,7 +67,8 @@ def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFra
                            dedupe_horizon: str = "28 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the alert stream over pending files until caught up; return all alerts written so far."""
     ship_package(spark)
-    cap = site_capacity(capacities).where(F.col("capacity") > 0)
+    # The static side is joined in every micro-batch; compute it once.
+    cap = materialize(site_capacity(capacities).where(F.col("capacity") > 0))
     lines = (stream_table(spark, source, "volume_lines", max_files_per_trigger)
              .select("line_id", "site_id", "expected_on", "units", "loaded_at")
              .where(is_valid_line())
