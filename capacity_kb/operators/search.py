@@ -9,7 +9,9 @@ blocks and every (document block, query block) cell is scored by one matrix
 product in ``cogroup(...).applyInPandas``. A cell only emits each query's
 best candidates, so no (query, document) pair table is ever materialized, and
 the number of rows shuffled after scoring is bounded by blocks x k per query.
-Block sizes bound the memory of one cell.
+Block sizes bound the memory of one cell. Queries that filter on a warehouse
+or a week are routed by an equi-join to the documents with that value, so
+they never scan the rest of the index.
 
 Ranking everywhere: score = cosine rounded to 6 decimals, descending, then
 id ascending. Cells keep every candidate within 1e-6 of their k-th best
@@ -192,16 +194,13 @@ def _score_cell(sparse_dim: int | None):
     return score
 
 
-def knn_candidates(docs: DataFrame, queries: DataFrame, doc_block: int = 20000, query_block: int = 1000,
-                   sparse_dim: int | None = None) -> DataFrame:
-    """Per-cell candidates ``(question_id, id, cosine, k)`` of the blocked k-NN join.
-
-    ``docs``: id, vec (or vec_idx/vec_val when ``sparse_dim``), doc_type, warehouse, week.
-    ``queries``: question_id, qvec (or qvec_idx/qvec_val), k, f_doc_type, f_warehouse, f_week.
-    """
-    ship_package(docs.sparkSession)
+def _grid_candidates(docs: DataFrame, queries: DataFrame, doc_block: int, query_block: int,
+                     sparse_dim: int | None) -> DataFrame:
+    """Every document block against every query block (queries without a routable filter)."""
     n_docs = docs.count()
     n_queries = queries.count()
+    if n_queries == 0 or n_docs == 0:
+        return docs.sparkSession.createDataFrame([], HIT_SCHEMA)
     nd = max(1, math.ceil(n_docs / doc_block))
     nq = max(1, math.ceil(n_queries / query_block))
     d = (docs.withColumn("dblock", F.pmod(F.xxhash64("id"), F.lit(nd)).cast("int"))
@@ -212,6 +211,53 @@ def knn_candidates(docs: DataFrame, queries: DataFrame, doc_block: int = 20000,
             .applyInPandas(_score_cell(sparse_dim), HIT_SCHEMA))
 
 
+def _routed_candidates(docs: DataFrame, queries: DataFrame, column: str, doc_block: int, query_block: int,
+                       sparse_dim: int | None) -> DataFrame:
+    """Queries filtering on ``column`` meet only the documents with that value.
+
+    Documents and queries are equi-joined on the value; within one value both
+    sides are split into blocks sized from per-value counts computed in Spark
+    (a small table joined back, never collected), so a value that many
+    queries name is spread over several cells.
+    """
+    value = F.col(column).cast("string") if column == "week" else F.col(column)
+    d = docs.withColumn("route", value).where(F.col("route").isNotNull())
+    q = queries.withColumn("route", F.col("f_" + column))
+    sizes = (d.groupBy("route").agg(F.ceil(F.count(F.lit(1)) / F.lit(doc_block)).cast("int").alias("nd"))
+             .join(q.groupBy("route").agg(F.ceil(F.count(F.lit(1)) / F.lit(query_block)).cast("int").alias("nq")),
+                   "route"))
+    # Both cogroup inputs join the same size table; fresh aliases keep their columns apart.
+    d = (d.alias("d").join(sizes.alias("s"), "route")
+         .select("d.*", F.col("s.nd").alias("nd"), F.col("s.nq").alias("nq"))
+         .withColumn("dblock", F.pmod(F.xxhash64("id"), F.col("nd")).cast("int"))
+         .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("nq") - 1))))
+    q = (q.alias("q").join(sizes.alias("s"), "route")
+         .select("q.*", F.col("s.nd").alias("nd"), F.col("s.nq").alias("nq"))
+         .withColumn("qblock", F.pmod(F.xxhash64("question_id"), F.col("nq")).cast("int"))
+         .withColumn("dblock", F.explode(F.sequence(F.lit(0), F.col("nd") - 1))))
+    return (d.groupBy("route", "dblock", "qblock").cogroup(q.groupBy("route", "dblock", "qblock"))
+            .applyInPandas(_score_cell(sparse_dim), HIT_SCHEMA))
+
+
+def knn_candidates(docs: DataFrame, queries: DataFrame, doc_block: int = 20000, query_block: int = 1000,
+                   sparse_dim: int | None = None) -> DataFrame:
+    """Per-cell candidates ``(question_id, id, cosine, k)`` of the blocked k-NN join.
+
+    ``docs``: id, vec (or vec_idx/vec_val when ``sparse_dim``), doc_type, warehouse, week.
+    ``queries``: question_id, qvec (or qvec_idx/qvec_val), k, f_doc_type, f_warehouse, f_week.
+    A query filtering on a warehouse is routed to that warehouse's documents,
+    else one filtering on a week to that week's documents; the rest use the
+    full grid. Every cell still applies all of a query's filters.
+    """
+    ship_package(docs.sparkSession)
+    by_warehouse = queries.where(F.col("f_warehouse").isNotNull())
+    by_week = queries.where(F.col("f_warehouse").isNull() & F.col("f_week").isNotNull())
+    rest = queries.where(F.col("f_warehouse").isNull() & F.col("f_week").isNull())
+    return (_grid_candidates(docs, rest, doc_block, query_block, sparse_dim)
+            .unionByName(_routed_candidates(docs, by_warehouse, "warehouse", doc_block, query_block, sparse_dim))
+            .unionByName(_routed_candidates(docs, by_week, "week", doc_block, query_block, sparse_dim)))
+
+
 def rank_candidates(candidates: DataFrame) -> DataFrame:
     """Exact per-query ranking of the cell candidates (a per-query group limit)."""
     scored = candidates.withColumn("score", F.round("cosine", 6))
