@@ -13,6 +13,8 @@ restarts.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,43 +31,70 @@ from capacity_kb.streaming.runner import run_available_now
 ALERT_SCHEMA = ("site_id long, week_start date, alert_line_id long, alert_loaded_at timestamp, "
                 "running_volume long, capacity long")
 # Per site: the weeks seen so far with their running volume and whether they already alerted.
-STATE_SCHEMA = "weeks array<date>, running array<long>, alerted array<boolean>"
+# Per site: the weeks seen so far with their running volume and whether they already alerted, and the
+# first week still open (weeks before it were closed by the state horizon; NULL when none was closed).
+STATE_SCHEMA = "weeks array<date>, running array<long>, alerted array<boolean>, open_from date"
 _ALERT_COLUMNS = ["site_id", "week_start", "alert_line_id", "alert_loaded_at", "running_volume", "capacity"]
 
 
-def _fold(key, batches, state):
-    """Apply one site's new lines, all of its weeks at once (one call per site per batch)."""
-    (site_id,) = key
-    if state.exists:
-        weeks, running, alerted = state.get
-        known = {w: (int(r), bool(a)) for w, r, a in zip(weeks, running, alerted)}
-    else:
-        known = {}
-    rows = (pd.concat(list(batches), ignore_index=True)
-            .sort_values(["week_start", "loaded_at", "line_id"], kind="mergesort").reset_index(drop=True))
-    offset = rows["week_start"].map(lambda w: known.get(w, (0, False))[0]).to_numpy(dtype=np.int64)
-    done = rows["week_start"].map(lambda w: known.get(w, (0, False))[1]).to_numpy(dtype=bool)
-    totals = offset + rows.groupby("week_start", sort=False)["units"].cumsum().to_numpy(dtype=np.int64)
-    capacity = rows["capacity"].to_numpy(dtype=np.int64)
-    crossing = rows[(totals > capacity) & ~done].assign(running_volume=totals[(totals > capacity) & ~done])
-    first = crossing.groupby("week_start", sort=False).head(1)
-    for w, total in zip(rows["week_start"], totals):
-        known[w] = (int(total), known.get(w, (0, False))[1])
-    for w in first["week_start"]:
-        known[w] = (known[w][0], True)
-    ordered = sorted(known)
-    state.update((ordered, [known[w][0] for w in ordered], [known[w][1] for w in ordered]))
-    if len(first):
-        yield pd.DataFrame({"site_id": first["site_id"].to_numpy(), "week_start": first["week_start"].to_numpy(),
-                            "alert_line_id": first["line_id"].to_numpy(),
-                            "alert_loaded_at": first["loaded_at"].to_numpy(),
-                            "running_volume": first["running_volume"].to_numpy(),
-                            "capacity": first["capacity"].to_numpy()})[_ALERT_COLUMNS]
+def _open_from(state, previous, horizon_days):
+    """First week kept in state: weeks ending more than ``horizon_days`` before the watermark close."""
+    if horizon_days is None:
+        return previous
+    wm = state.getCurrentWatermarkMs()
+    if wm <= 0:
+        return previous
+    cutoff = (_dt.datetime.fromtimestamp(wm / 1000, _dt.UTC).date() - _dt.timedelta(days=7 + horizon_days))
+    return cutoff if previous is None or cutoff > previous else previous
+
+
+def _folder(horizon_days):
+    def fold(key, batches, state):
+        """Apply one site's new lines, all of its weeks at once (one call per site per batch)."""
+        (site_id,) = key
+        if state.exists:
+            weeks, running, alerted, open_from = state.get
+            known = {w: (int(r), bool(a)) for w, r, a in zip(weeks, running, alerted)}
+        else:
+            known, open_from = {}, None
+        open_from = _open_from(state, open_from, horizon_days)
+        rows = pd.concat(list(batches), ignore_index=True)
+        if open_from is not None:
+            known = {w: v for w, v in known.items() if w >= open_from}
+            rows = rows[rows["week_start"] >= open_from]
+        rows = rows.sort_values(["week_start", "loaded_at", "line_id"], kind="mergesort").reset_index(drop=True)
+        offset = rows["week_start"].map(lambda w: known.get(w, (0, False))[0]).to_numpy(dtype=np.int64)
+        done = rows["week_start"].map(lambda w: known.get(w, (0, False))[1]).to_numpy(dtype=bool)
+        totals = offset + rows.groupby("week_start", sort=False)["units"].cumsum().to_numpy(dtype=np.int64)
+        capacity = rows["capacity"].to_numpy(dtype=np.int64)
+        hit = (totals > capacity) & ~done
+        first = rows[hit].assign(running_volume=totals[hit]).groupby("week_start", sort=False).head(1)
+        for w, total in zip(rows["week_start"], totals):
+            known[w] = (int(total), known.get(w, (0, False))[1])
+        for w in first["week_start"]:
+            known[w] = (known[w][0], True)
+        ordered = sorted(known)
+        state.update((ordered, [known[w][0] for w in ordered], [known[w][1] for w in ordered], open_from))
+        if len(first):
+            yield pd.DataFrame({"site_id": first["site_id"].to_numpy(), "week_start": first["week_start"].to_numpy(),
+                                "alert_line_id": first["line_id"].to_numpy(),
+                                "alert_loaded_at": first["loaded_at"].to_numpy(),
+                                "running_volume": first["running_volume"].to_numpy(),
+                                "capacity": first["capacity"].to_numpy()})[_ALERT_COLUMNS]
+    return fold
 
 
 def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFrame, path: str, checkpoint: str,
-                           dedupe_horizon: str = "28 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the alert stream over pending files until caught up; return all alerts written so far."""
+                           dedupe_horizon: str = "28 days", max_files_per_trigger: int | None = None,
+                           state_horizon_days: int | None = None) -> DataFrame:
+    """Run the alert stream over pending files until caught up; return all alerts written so far.
+
+    By default every site-week keeps its running volume, which is exact for
+    lines arriving any time later. With ``state_horizon_days`` a week is
+    closed once the watermark is that many days past its end: its state is
+    dropped and later lines for it are ignored, so state stays bounded and
+    no week can alert twice.
+    """
     ship_package(spark)
     # The static side is joined in every micro-batch; compute it once.
     cap = materialize(site_capacity(capacities).where(F.col("capacity") > 0))
@@ -77,7 +106,8 @@ def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFra
              .withColumn("week_start", monday_of("expected_on"))
              .join(cap, "site_id"))
     alerts = (lines.groupBy("site_id")
-              .applyInPandasWithState(_fold, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+              .applyInPandasWithState(_folder(state_horizon_days), ALERT_SCHEMA, STATE_SCHEMA, "append",
+                                      GroupStateTimeout.NoTimeout))
     run_available_now(spark, alerts.writeStream.format("parquet").option("path", path)
                       .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.schema(ALERT_SCHEMA).parquet(path)

@@ -67,3 +67,19 @@ def test_overflow_alerts_resume_after_restart(spark):
     out = stream_overflow_alerts(spark, f"{work}/feed/part*", caps, f"{work}/alerts", f"{work}/ckpt",
                                  max_files_per_trigger=1)
     assert_same(out, ROOT, STREAMING_OVERFLOW_ALERTS_SQL, digits=6)
+
+
+def test_overflow_alerts_with_state_horizon_alert_once(spark):
+    work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
+    lines = read_table(spark, ROOT, "volume_lines")
+    caps = read_table(spark, ROOT, "capacities")
+    keyed, years = _arrivals(lines, F.date_format("loaded_at", "yyyy"), f"{work}/feed")
+    _deliver(keyed, years, f"{work}/feed", 0)
+    out = stream_overflow_alerts(spark, f"{work}/feed/part*", caps, f"{work}/alerts", f"{work}/ckpt",
+                                 max_files_per_trigger=1, state_horizon_days=3650).collect()
+    keys = [(r.site_id, r.week_start) for r in out]
+    assert len(keys) == len(set(keys))
+    bounded = stream_overflow_alerts(spark, f"{work}/feed/part*", caps, f"{work}/alerts2", f"{work}/ckpt2",
+                                     max_files_per_trigger=1, state_horizon_days=14).collect()
+    short = [(r.site_id, r.week_start) for r in bounded]
+    assert len(short) == len(set(short)) and set(short) <= set(keys)
