@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from capacity_kb.operators import kb
 from capacity_kb.plans.embedders import HashingEmbedder
-from capacity_kb.plans.index import VectorIndex, apply_change_batch
+from capacity_kb.plans.index import VectorIndex, apply_change_batch, change_feed_lag
 from capacity_kb.sources import read_table
 from capacity_kb.streaming.index_sync import sync_index_from_changes
 from capacity_kb.streaming.overflow_alerts import STREAMING_OVERFLOW_ALERTS_SQL, stream_overflow_alerts
@@ -45,6 +45,37 @@ def test_index_sync_resumes_after_restart_and_ignores_replays(spark):
     assert index.current_version() == before
 
 
+def test_feed_lag_shows_open_versions_until_the_sync_catches_up(spark):
+    work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
+    changes = read_table(spark, ROOT, "kb_changes")
+    keyed, versions = _arrivals(changes, F.col("commit_version"), f"{work}/feed")
+    emb = HashingEmbedder(16)
+    index = VectorIndex(spark, f"{work}/index")
+    _deliver(keyed, versions[:3], f"{work}/feed", 0)
+    sync_index_from_changes(spark, f"{work}/feed/part*", f"{work}/index", f"{work}/ckpt", emb, 1)
+    part = {r["commit_version"]: r for r in change_feed_lag(changes, index).collect()}
+    assert sorted(part) == versions
+    assert all(part[v]["index_version"] is not None for v in versions[:3])
+    assert all(part[v]["index_version"] is None and part[v]["lag_seconds"] is None for v in versions[3:])
+
+    _deliver(keyed, versions[3:], f"{work}/feed", 3)
+    sync_index_from_changes(spark, f"{work}/feed/part*", f"{work}/index", f"{work}/ckpt", emb, 1)
+    rows = sorted(change_feed_lag(changes, index).collect(), key=lambda r: r["commit_version"])
+    assert [r["index_version"] for r in rows] == sorted(r["index_version"] for r in rows)
+    assert all(r["index_version"] is not None for r in rows)
+    for r in rows:
+        assert abs(r["lag_seconds"] - (r["indexed_at"] - r["commit_ts"]).total_seconds()) < 1e-6
+    # Brute force: identical copies count once; an update counts its post-image.
+    pdf = changes.toPandas().drop_duplicates()
+    for r in rows:
+        v = pdf[pdf["commit_version"] == r["commit_version"]]
+        assert r["inserted"] == (v["change_type"] == "insert").sum()
+        assert r["updated"] == (v["change_type"] == "update_postimage").sum()
+        assert r["deleted"] == (v["change_type"] == "delete").sum()
+        assert r["changed_documents"] == v["id"].nunique()
+        assert r["commit_ts"] == v["commit_ts"].min().to_pydatetime()
+
+
 def test_weekly_volume_resumes_after_restart(spark):
     work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
     lines = read_table(spark, ROOT, "volume_lines")
