@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from capacity_kb.operators import kb
 from capacity_kb.plans.embedders import HashingEmbedder
-from capacity_kb.plans.index import VectorIndex, apply_change_batch, change_feed_lag
+from capacity_kb.plans.index import VectorIndex, apply_change_batch, change_feed_lag, sync_to_snapshot
 from capacity_kb.sources import read_table
 from capacity_kb.streaming.index_sync import sync_index_from_changes
 from capacity_kb.streaming.overflow_alerts import STREAMING_OVERFLOW_ALERTS_SQL, stream_overflow_alerts
@@ -76,6 +76,17 @@ def test_feed_lag_shows_open_versions_until_the_sync_catches_up(spark):
         assert r["commit_ts"] == v["commit_ts"].min().to_pydatetime()
 
 
+def test_feed_lag_counts_snapshot_syncs_as_covering_their_version(spark):
+    work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
+    changes = read_table(spark, ROOT, "kb_changes")
+    emb = HashingEmbedder(16)
+    index = VectorIndex(spark, f"{work}/index")
+    sync_to_snapshot(index, kb.knowledge_base_snapshot(changes, 1), emb, kb_version=1)
+    sync_to_snapshot(index, kb.knowledge_base_snapshot(changes, 3), emb, kb_version=3)
+    got = {r["commit_version"]: r["index_version"] for r in change_feed_lag(changes, index).collect()}
+    assert got == {1: 1, 2: 2, 3: 2, 4: None, 5: None, 6: None}
+
+
 def test_weekly_volume_resumes_after_restart(spark):
     work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
     lines = read_table(spark, ROOT, "volume_lines")
