@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capacity_kb.llm.text import slices, utf8
+from capacity_kb.llm.text import packed, slices, unpacked, utf8
 from capacity_kb.session import ship_package
 from capacity_kb.sources import read_table
 
@@ -66,7 +66,9 @@ class LanguageModel:
     bias: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and a score from 0 to 1; ``und`` and 0 without any letter."""
+        """The language of each text and a score from 0 to 1; ``und`` and 0 without any letter or known language."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         data, bounds = utf8(texts)
         codes = trigrams(data, bounds) if len(data) else np.zeros(0, np.int64)
         n = _sums(codes > 0, bounds)
@@ -125,13 +127,13 @@ def fit_languages(labelled: DataFrame, families: dict[str, str] = FAMILIES, max_
     """Learn from documents (doc_id, text, lang), where null languages and texts don't count.
 
     The classifiers see about ``max_docs`` whole documents at most, drawn by a hash of doc_id; the driver gets
-    their trigram counts. Raises ValueError without any labelled document.
+    their trigram counts. Without any labelled document the model knows no language.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
     if not counts:
-        raise ValueError("no document has both a text and a language")
+        return LanguageModel([], [], [], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, max_docs / len(counts) / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     rows = drawn.select("lang", "text").mapInArrow(_features, "lang string, counts binary").toArrow()
@@ -171,6 +173,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Documents with their columns and the predicted language as lang, without those that have no letter."""
+    found = predict_languages(packed(docs), model).where(F.col("lang_pred") != UNDETERMINED)
+    return unpacked(found, docs, lang=F.col("lang_pred"))
+
+
 def held_out() -> Column:
     """Whether a document is kept out of training: a third of them, by the CRC-32 of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))

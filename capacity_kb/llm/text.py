@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_kb.session import fresh_dir
@@ -106,9 +106,10 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest.alias("rest"))
 
 
-def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` again, with the text in ``found`` and a text length that fits it."""
+def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the text in ``found``, a text length that fits it and ``changed`` columns."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     of = {c: F.length("text").cast(docs.schema[c].dataType) if c == "n_chars" else F.col(f"rest.c{i}")
           for i, c in enumerate(others)}
+    of |= {c: value for c, value in changed.items() if c in others}
     return found.select(*[of[c].alias(c) if c in of else F.col(c) for c in docs.columns])
