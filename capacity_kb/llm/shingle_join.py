@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_kb.llm.components import connected_components
-from capacity_kb.llm.text import mix, slices, stored, utf8, word_table, words
+from capacity_kb.llm.text import mix, rows_of, slices, stored, utf8, word_table, words
 from capacity_kb.session import ship_package
 from capacity_kb.sources import read_table
 
@@ -170,8 +170,8 @@ def _linked(percent: int):
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) of documents whose whole shingle sets are similar enough."""
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(docs.sparkSession, texts.select("doc_id", "text").mapInArrow(_sets(size), "id long, shingles binary"), "sets")
+    sets = rows_of(docs, involved).mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
+    sets = stored(docs.sparkSession, sets, "sets")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(
         _linked(percent), "a long, b long")
@@ -203,27 +203,29 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     # Documents with equal sets are one; those with equal prefixes and sizes are one group.
     named = every.where("n > 0 AND doc_id IS NOT NULL")
-    alike = stored(spark, named.groupBy("whole").agg(F.min("doc_id").alias("id"), F.min("n").alias("size"), F.min("head").alias("head")), "alike")
-    groups = named.groupBy("head", F.col("n").alias("size")).agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
-    heads = groups.select("group", F.explode("prefix").alias("shingle"))
-    shared = heads.groupBy("shingle").agg(F.count("group").alias("n"), F.min("group").alias("pivot")).where("n > 1").drop("n")
-    met = stored(spark, heads.join(shared, "shingle"), "met")
-
-    # Each document is first compared with the one that most of its shared shingles point to.
-    members = alike.join(groups.select("head", "size", "group"), ["head", "size"]).select("id", "size", "group")
-    members = stored(spark, members, "members")
-    pointed = met.where("group != pivot").groupBy("group", "pivot").count()
-    pointed = pointed.groupBy("group").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("pivot"))
-    own = members.where("id != `group`").select(F.col("id").alias("a"), F.col("group").alias("b"))
-    near = own.union(members.join(pointed, "group").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    group = F.xxhash64("head", "n").alias("group")
+    members = stored(spark, named.groupBy("whole", group, F.col("n").alias("size")).agg(F.min("doc_id").alias("id")), "members")
+    heads = named.select(group, F.explode("prefix").alias("shingle"))
+    shared = heads.groupBy("shingle").agg(F.min("group").alias("pivot"), F.max("group").alias("last")).where("pivot < last").drop("last")
+    met = stored(spark, heads.join(shared, "shingle").distinct(), "met")
+
+    # Each document is first compared with its group's first, and with that of the group that most of its shared
+    # shingles point to.
+    leaders = stored(spark, members.groupBy("group").agg(F.min_by(F.struct("id", "size"), "id").alias("leader"), F.count("id").alias("n")), "leaders")
+    pointed = met.where("group != pivot").groupBy("group", "pivot").agg(F.count("shingle").alias("n"))
+    pointed = pointed.groupBy("group").agg(F.max_by(F.struct("pivot", "n"), F.struct("n", "pivot")).alias("to")).select(
+        "group", F.col("to.pivot").alias("pivot"), F.col("to.n").alias("n"))
+    first = leaders.select(F.col("group").alias("pivot"), F.col("leader.id").alias("b"), F.col("leader.size").alias("size_b"))
+    near = members.join(pointed, "group").join(first, "pivot").withColumnRenamed("size", "size_a").where(_may_link(percent))
+    own = members.join(leaders.where("n > 1"), "group").where("id != leader.id").select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+    near = stored(spark, own.union(near.select(F.col("id").alias("a"), "b")), "near")
     links = stored(spark, similar_pairs(near, docs, size, percent), "links")
     joined = connected_components(links)
 
     # What a shingle's documents have not been joined to yet: all but its largest component, against all.
     placed = members.join(joined, F.col("id") == F.col("node"), "left").select(
         "id", "size", "group", F.coalesce("component", "id").alias("component"))
-    alone = members.groupBy("group").agg(F.count("id").alias("n")).where("n > 1").select(
-        F.col("group").alias("shingle"), "group", F.lit(True).alias("same"))
+    alone = leaders.where("n > 1").select(F.col("group").alias("shingle"), "group", F.lit(True).alias("same"))
     rows = met.select("shingle", "group", F.lit(False).alias("same")).union(alone).join(placed, "group")
     rows = stored(spark, rows.select("shingle", "same", "id", "size", "component"), "rows")
     parts = rows.groupBy("shingle", "same", "component").count()
@@ -242,7 +244,7 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     links = links.union(similar_pairs(pairs, docs, size, percent))
     joined = connected_components(links)
 
-    classes = alike.join(joined, F.col("id") == F.col("node"), "left").select("whole", F.coalesce("component", "id").alias("component_id"))
+    classes = members.join(joined, F.col("id") == F.col("node"), "left").select("whole", F.coalesce("component", "id").alias("component_id"))
     every = every.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("whole")).alias("whole"))
     return every.join(classes, "whole", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
         "component_id", "doc_id")).alias("component_id"))

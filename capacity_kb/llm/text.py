@@ -113,3 +113,21 @@ def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
           for i, c in enumerate(others)}
     of |= {c: value for c, value in changed.items() if c in others}
     return found.select(*[of[c].alias(c) if c in of else F.col(c) for c in docs.columns])
+
+
+#: Bits that mark wanted ids; as a table of bitmaps they take 8 MB at most.
+MARK_BITS = 1 << 26
+
+
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``ids``.
+
+    The ids' hashes first mark bits of a fixed number, and documents without a mark are left out before their
+    texts are shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARK_BITS)) + 1
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return marked.select(*docs.columns).join(ids, "doc_id", "left_semi")
