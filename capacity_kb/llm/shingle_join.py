@@ -170,7 +170,7 @@ def _linked(percent: int):
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) of documents whose whole shingle sets are similar enough."""
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = rows_of(docs, involved).mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
+    sets = rows_of(docs, involved).mapInArrow(_sets(size), "id long, shingles binary")
     sets = stored(docs.sparkSession, sets, "sets")
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(
@@ -178,14 +178,15 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
 
 
 def _may_link(percent: int) -> str:
-    """Whether two documents that share ``n`` prefix shingles can still share enough of all.
+    """Whether two documents are of similar size and, sharing ``n`` prefix shingles, can still share enough of all.
 
     Beyond the prefix of the one whose prefix ends first, no more than the rest of that document can be shared.
     """
     def rest(size: str) -> str:
         return f"(ceil({percent} * {size} / 100) - 1)"
 
-    return f"n + greatest({rest('size_a')}, {rest('size_b')}) >= {percent} * (size_a + size_b) / {100 + percent}"
+    return (f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b) AND "
+            f"n + greatest({rest('size_a')}, {rest('size_b')}) >= {percent} * (size_a + size_b) / {100 + percent}")
 
 
 def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -193,7 +194,7 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     Two documents link if their sets' intersection is ``percent`` hundredths of the union or more; a component is
     named by its smallest doc_id. Documents without words link with nothing. Rows without an id have no
-    component. Of rows that repeat an id, each has its own number of shingles.
+    component. Of rows that repeat an id, each has its own number of shingles, and one links for all.
     """
     spark = docs.sparkSession
     ship_package(spark)
