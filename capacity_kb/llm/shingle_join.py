@@ -207,13 +207,16 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     group = F.xxhash64("head", "n").alias("group")
     members = stored(spark, named.groupBy("whole", group, F.col("n").alias("size")).agg(F.min("doc_id").alias("id")), "members")
     heads = named.select(group, F.explode("prefix").alias("shingle"))
-    shared = heads.groupBy("shingle").agg(F.min("group").alias("pivot"), F.max("group").alias("last")).where("pivot < last").drop("last")
+    shared = heads.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last").select("shingle")
     met = stored(spark, heads.join(shared, "shingle").distinct(), "met")
 
     # Each document is first compared with its group's first, and with that of the group that most of its shared
     # shingles point to.
     leaders = stored(spark, members.groupBy("group").agg(F.min_by(F.struct("id", "size"), "id").alias("leader"), F.count("id").alias("n")), "leaders")
-    pointed = met.where("group != pivot").groupBy("group", "pivot").agg(F.count("shingle").alias("n"))
+    # Copies of one text differ in shingles of their own; the text with the most shared ones is the likeliest original.
+    central = met.groupBy("group").agg(F.count("shingle").alias("n"))
+    pivots = met.join(central, "group").groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("pivot"))
+    pointed = met.join(pivots, "shingle").where("group != pivot").groupBy("group", "pivot").agg(F.count("shingle").alias("n"))
     pointed = pointed.groupBy("group").agg(F.max_by(F.struct("pivot", "n"), F.struct("n", "pivot")).alias("to")).select(
         "group", F.col("to.pivot").alias("pivot"), F.col("to.n").alias("n"))
     first = leaders.select(F.col("group").alias("pivot"), F.col("leader.id").alias("b"), F.col("leader.size").alias("size_b"))
