@@ -4,8 +4,9 @@ The store keeps weekly volumes and facts as complete versions plus a log of
 merged windows. Merging ``[t1, t2)`` adds the window's clean lines to the
 volumes, recomputes the facts of the affected site-weeks and of the next
 existing week of each (whose previous volume changed), and upserts exactly
-those rows; all other rows are carried over unchanged. A window already in
-the log is not merged again, so a rerun or a restart changes nothing.
+those rows; all other rows are carried over unchanged. A window starts where
+the last merged one ended, so lines that are merged already never count again,
+however a rerun or a restart words its window.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ class FactStore:
         self.path = path.rstrip("/")
 
     def log(self) -> list[dict]:
-        p = f"{self.path}/_windows.json"
-        return storage.read_json(self.spark, p) if storage.exists(self.spark, p) else []
+        """The merged windows in order; each is a file of its own, so none is ever rewritten."""
+        names = [n for n in storage.list_names(self.spark, f"{self.path}/windows") if n.endswith(".json") and n[0] != "."]
+        return [storage.read_json(self.spark, f"{self.path}/windows/{n}") for n in names]
 
     def version(self) -> int:
         return len(self.log())
@@ -52,7 +54,7 @@ class FactStore:
         name = f"v{v:08d}"
         volumes.write.mode("errorifexists").parquet(f"{self.path}/volumes/{name}")
         facts.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{self.path}/facts/{name}")
-        storage.write_json(self.spark, f"{self.path}/_windows.json", self.log() + [{**window, "folder": name}])
+        storage.write_json(self.spark, f"{self.path}/windows/{name}.json", {**window, "folder": name})
 
 
 def _window_volumes(lines: DataFrame, start, end) -> DataFrame:
@@ -63,16 +65,27 @@ def _window_volumes(lines: DataFrame, start, end) -> DataFrame:
     return c.groupBy("site_id", "week_start").agg(F.sum("units").alias("forecast"))
 
 
-def _key(t) -> str:
-    return None if t is None else str(t)
+def _time(t) -> str | None:
+    """One spelling for each point in time, which also sorts."""
+    return None if t is None else _dt.datetime.fromisoformat(str(t)).isoformat(" ", "microseconds")
 
 
 def merge_window(store: FactStore, lines: DataFrame, capacities: DataFrame, sites: DataFrame,
                  start, end) -> DataFrame:
-    """Merge lines loaded in ``[start, end)`` (``start`` None: the initial load before ``end``)."""
-    window = {"start": _key(start), "end": _key(end)}
-    if any(w.get("start") == window["start"] and w.get("end") == window["end"] for w in store.log()):
-        return store.facts()
+    """Merge lines loaded in ``[start, end)`` (``start`` None: the initial load before ``end``).
+
+    What is merged already is left out. Raises ValueError if lines between the last merged window and
+    this one would be missed.
+    """
+    start, end = _time(start), _time(end)
+    if log := store.log():
+        merged = log[-1]["end"]
+        if end <= merged:
+            return store.facts()
+        if start is not None and start > merged:
+            raise ValueError(f"lines loaded from {merged} to {start} are not merged yet")
+        start = merged
+    window = {"start": start, "end": end}
     delta = _window_volumes(lines, start, end)
     if store.version() == 0:
         facts = capacity_features(delta, capacities, sites)

@@ -235,9 +235,11 @@ def hashed_text_embeddings(spark, root):
 
 def build_vector_index(spark, root):
     rows = _index(spark, root)
-    models = [r[0] for r in rows.select("model").distinct().orderBy("model").limit(2).collect()]
+    least, most = rows.agg(F.min("model"), F.max("model")).first()
+    if least != most:
+        raise ValueError(f"vectors of several models can't share an index: {least}, {most}")
     store = vindex.VectorIndex(spark, fresh_dir(spark, "vector-index"))
-    out = vindex.build_vector_index(store, rows.drop("model"), ",".join(models) or "unknown", VECTOR_DIM)
+    out = vindex.build_vector_index(store, rows.drop("model"), least or "unknown", VECTOR_DIM)
     return out.select("id", "week", "week_start", "warehouse", "doc_type", "text", "embedding", "embedded_at", "norm")
 
 
@@ -291,7 +293,9 @@ def chat_messages(spark, root):
 
 
 def question_validation(spark, root):
-    return rag.question_validation(_t(spark, root, "questions"), VECTOR_DIM)
+    from capacity_kb.plans.questions import validate_questions
+    work = fresh_dir(spark, "question-validation")
+    return validate_questions(_t(spark, root, "questions"), f"{work}/report", f"{work}/quarantine", VECTOR_DIM)
 
 
 # ---- writing jobs

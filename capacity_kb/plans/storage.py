@@ -7,6 +7,7 @@ written through the same API Spark uses for its own files.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,12 +24,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write a new file; it appears under its name only when it is complete. An existing one stays."""
+    folder, _, name = path.rpartition("/")
+    part = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    fs, p = _fs(spark, part)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if exists(spark, path) or not rename(spark, part, path):
+        fs.delete(p, False)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

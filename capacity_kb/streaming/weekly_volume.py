@@ -4,14 +4,17 @@ Clean lines are de-duplicated by ``line_id`` with state bounded by a
 watermark on ``loaded_at`` (copies are identical, so they share it). A line
 counts when it was loaded before its week's end plus the allowed lateness;
 later lines are counted as dropped. Each micro-batch appends its per
-site-week increments, tagged with the batch id, to the result folder; a
-replayed batch id is skipped, so the folder never counts a batch twice, and
-the current volumes are the sums of the increments (which a compaction can
-rewrite at any time without changing the result).
+site-week increments to a folder of its own. A replayed batch writes another
+one, and only the last complete folder of a batch counts, so a stop at any
+point neither loses nor doubles lines. The current volumes are the sums of the
+increments. A new checkpoint starts from the first file again and needs a new
+result folder.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from capacity_kb.sources.tables import stream_table
 from capacity_kb.streaming.runner import run_available_now
 
 
+INCREMENTS = "site_id long, week_start date, forecast long, lines long, last_loaded_at timestamp, dropped_lines long"
+
+
 def accepted(lateness_days: int) -> F.Column:
     deadline = F.date_add(F.col("week_start"), 7 + lateness_days).cast("timestamp")
     return F.col("loaded_at") < deadline
@@ -29,24 +35,14 @@ def accepted(lateness_days: int) -> F.Column:
 
 def _write_increments(path: str, lateness_days: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{path}/_batches/{batch_id:012d}"
-        if storage.exists(spark, marker):
-            return
-        if storage.exists(spark, f"{path}/increments/batch_id={batch_id}"):
-            # The append of this batch committed before the marker was written.
-            storage.write_text(spark, marker, "done")
-            return
+        # A replayed batch is computed again too, since its state is committed only with it.
         ok = accepted(lateness_days)
         inc = (batch.groupBy("site_id", "week_start")
                .agg(F.sum(F.when(ok, F.col("units"))).alias("forecast"),
                     F.count_if(ok).alias("lines"),
                     F.max(F.when(ok, F.col("loaded_at"))).alias("last_loaded_at"),
-                    F.count_if(~ok).alias("dropped_lines"))
-               .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        # An append commits atomically, so a batch folder is either complete or absent.
-        inc.write.mode("append").partitionBy("batch_id").parquet(f"{path}/increments")
-        storage.write_text(spark, marker, "done")
+                    F.count_if(~ok).alias("dropped_lines")))
+        inc.write.parquet(f"{path}/increments/{batch_id:012d}-{time.time_ns():020d}")
     return write
 
 
@@ -64,8 +60,17 @@ def stream_weekly_volume(spark: SparkSession, source: str, path: str, checkpoint
     return current_weekly_volume(spark, path)
 
 
+def _complete_increments(spark: SparkSession, path: str) -> list[str]:
+    """Of each batch the last folder that was written to its end."""
+    last = {}
+    for name in storage.list_names(spark, f"{path}/increments"):
+        if storage.exists(spark, f"{path}/increments/{name}/_SUCCESS"):
+            last[name.partition("-")[0]] = f"{path}/increments/{name}"
+    return list(last.values())
+
+
 def current_weekly_volume(spark: SparkSession, path: str) -> DataFrame:
-    inc = spark.read.parquet(f"{path}/increments")
+    inc = spark.read.schema(INCREMENTS).parquet(*_complete_increments(spark, path))
     return (inc.groupBy("site_id", "week_start")
             .agg(F.sum("forecast").cast("long").alias("forecast"), F.sum("lines").cast("long").alias("lines"),
                  F.max("last_loaded_at").alias("last_loaded_at"),

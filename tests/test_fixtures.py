@@ -189,7 +189,7 @@ def test_route_questions_quarantines_invalid(spark, tmp_path):
         [(1, " Which  sites\\n overflow? ", 5, None, [1.0] * 32, None),
          (2, "   ", 0, {"week": "54", "colour": "red"}, None, None),
          (3, "ok", None, {"week": "07"}, [0.0] * 32, None)], SCHEMAS["questions"])
-    valid = route_questions(q, str(tmp_path / "quarantine"))
+    valid = route_questions(q, str(tmp_path / "report"), str(tmp_path / "quarantine"))
     assert [r.question_id for r in valid.collect()] == [1]
     bad = {r.question_id: r.problems for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
     assert bad == {2: ["no_text", "no_vector", "unknown_filter", "bad_week", "no_docs"], 3: ["bad_vector"]}

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from capacity_kb.operators import facts, kb
@@ -43,6 +44,30 @@ def test_incremental_merge_equals_full_facts_and_rerun_is_noop(spark):
     assert store.version() == before
 
 
+def test_incremental_windows_that_overlap_count_lines_once(spark):
+    root = data_dir("odd")
+    lines = read_table(spark, root, "volume_lines")
+    caps, sites = read_table(spark, root, "capacities"), read_table(spark, root, "sites")
+    store = incremental.FactStore(spark, _fresh() + "/store")
+    incremental.merge_window(store, lines, caps, sites, None, "2025-06-01")
+    incremental.merge_window(store, lines, caps, sites, "2025-06-01 00:00:00", "2025-09-01")
+    incremental.merge_window(store, lines, caps, sites, "2025-06-01", "2026-03-01")  # extends the one before
+    merged = incremental.merge_window(store, lines, caps, sites, "2025-06-01T00:00:00", "2026-03-01 00:00:00.000")
+    full = facts.forecast_facts(lines.where("loaded_at < TIMESTAMP '2026-03-01'"), caps, sites)
+    assert sorted(merged.collect()) == sorted(full.select(*merged.columns).collect())
+    assert store.version() == 3
+    with pytest.raises(ValueError):
+        incremental.merge_window(store, lines, caps, sites, "2026-04-01", "2026-05-01")
+
+
+def test_invalid_questions_enter_the_quarantine_once(spark):
+    from capacity_kb.plans.questions import validate_questions
+    questions, work = read_table(spark, data_dir("sf0.01"), "questions"), _fresh()
+    for run in range(2):
+        report = validate_questions(questions, f"{work}/report{run}", f"{work}/quarantine")
+        assert spark.read.parquet(f"{work}/quarantine").count() == report.where("NOT valid").count() > 0
+
+
 def test_sync_equals_rebuild_and_second_sync_embeds_nothing(spark):
     ch = read_table(spark, data_dir("sf0.01"), "kb_changes")
     emb = HashingEmbedder(16)

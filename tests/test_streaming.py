@@ -1,6 +1,9 @@
 """Streams restarted half-way over arriving files end where one pass over all rows ends."""
 
+import os
+import shutil
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -98,6 +101,30 @@ def test_weekly_volume_resumes_after_restart(spark):
     assert_same(out, ROOT, streaming_weekly_volume_sql(28), digits=6)
 
 
+def test_weekly_volume_resumes_after_a_stop_within_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
+    lines = read_table(spark, ROOT, "volume_lines")
+    keyed, years = _arrivals(lines, F.date_format("loaded_at", "yyyy"), f"{work}/feed")
+    _deliver(keyed, years, f"{work}/feed", 0)
+    stream_weekly_volume(spark, f"{work}/feed/part*", f"{work}/out", f"{work}/ckpt", 28, 1)
+    # As a stop leaves it: the last batch is written but not committed, and another attempt is half written.
+    last = max(int(name) for name in os.listdir(f"{work}/ckpt/commits") if name.isdigit())
+    leave_out = shutil.ignore_patterns(str(last), f".{last}.crc")
+    shutil.copytree(f"{work}/ckpt", f"{work}/stopped", ignore=lambda at, names: leave_out(at, names) if at.endswith("commits") else [])
+    os.makedirs(f"{work}/out/increments/{last:012d}-{time.time_ns():020d}")
+    out = stream_weekly_volume(spark, f"{work}/feed/part*", f"{work}/out", f"{work}/stopped", 28, 1)
+    assert_same(out, ROOT, streaming_weekly_volume_sql(28), digits=6)
+
+
+def test_index_sync_with_a_new_checkpoint_takes_newer_changes(spark):
+    changes = read_table(spark, ROOT, "kb_changes")
+    index, emb = VectorIndex(spark, tempfile.mkdtemp(prefix="capacity-kb-stream-") + "/index"), HashingEmbedder(16)
+    apply_change_batch(index, changes.where("commit_version = 1"), 0, emb)
+    apply_change_batch(index, changes.where("commit_version > 1"), 0, emb)
+    cols = ["id", "week", "week_start", "warehouse", "doc_type", "text"]
+    assert sorted(index.read().select(*cols).collect()) == sorted(kb.knowledge_base_snapshot(changes).select(*cols).collect())
+
+
 def test_overflow_alerts_resume_after_restart(spark):
     work = tempfile.mkdtemp(prefix="capacity-kb-stream-")
     lines = read_table(spark, ROOT, "volume_lines")
