@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capacity_kb.llm.components import connected_components
@@ -129,9 +129,7 @@ def _prefixes(shared, size: int, percent: int):
             for part in slices(batch):
                 n, sets, heads, first = [], [], [], []
                 for shingles in shingle_sets(part["text"], size):
-                    head = np.sort(order.first(shingles, len(shingles) - least_shared(len(shingles), percent) + 1))
-                    if not len(shingles):
-                        head = shingles
+                    head = order.first(shingles, len(shingles) - least_shared(len(shingles), percent) + 1) if len(shingles) else shingles
                     n.append(len(shingles))
                     sets.append(digest(shingles.tobytes()))
                     heads.append(digest(head.tobytes()))
@@ -206,9 +204,13 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     named = every.where("n > 0 AND doc_id IS NOT NULL")
     group = F.xxhash64("head", "n").alias("group")
     members = stored(spark, named.groupBy("whole", group, F.col("n").alias("size")).agg(F.min("doc_id").alias("id")), "members")
-    heads = named.select(group, F.explode("prefix").alias("shingle"))
+    heads = named.select(group, "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = heads.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last").select("shingle")
-    met = stored(spark, heads.join(shared, "shingle").distinct(), "met")
+    # Of what comes before a shingle, two documents can only share what other groups' prefixes have too. ``most``: how
+    # many shingles a document with this one can share with another that has it in its prefix.
+    before = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1
+    met = heads.join(shared, "shingle").distinct().select("shingle", "group", (F.col("n") - F.col("place") + before).alias("most"))
+    met = stored(spark, met, "met")
 
     # Each document is first compared with its group's first, and with that of the group that most of its shared
     # shingles point to.
@@ -226,20 +228,22 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     links = stored(spark, similar_pairs(near, docs, size, percent), "links")
     joined = connected_components(links)
 
-    # What a shingle's documents have not been joined to yet: all but its largest component, against all.
+    # What a shingle's documents have not been joined to yet: all but its largest component, against all. A document
+    # that can't share enough even with the shingle's smallest one has no link there.
     placed = members.join(joined, F.col("id") == F.col("node"), "left").select(
         "id", "size", "group", F.coalesce("component", "id").alias("component"))
-    alone = leaders.where("n > 1").select(F.col("group").alias("shingle"), "group", F.lit(True).alias("same"))
-    rows = met.select("shingle", "group", F.lit(False).alias("same")).union(alone).join(placed, "group")
-    rows = stored(spark, rows.select("shingle", "same", "id", "size", "component"), "rows")
-    parts = rows.groupBy("shingle", "same", "component").count()
+    alone = leaders.where("n > 1").select(F.col("group").alias("shingle"), "group", F.col("leader.size").alias("most"), F.lit(True).alias("same"))
+    rows = met.select("shingle", "group", "most", F.lit(False).alias("same")).union(alone).join(placed, "group")
+    rows = stored(spark, rows.select("shingle", "same", "id", "size", "component", "most"), "rows")
+    parts = rows.groupBy("shingle", "same", "component").agg(F.count("id").alias("count"), F.min("size").alias("least"))
     largest = parts.groupBy("shingle", "same").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                                   F.count("component").alias("n")).where("n > 1").drop("n")
-    apart = stored(spark, rows.join(largest, ["shingle", "same"]), "apart")
-    few = apart.where("component != largest").select("shingle", "same", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"))
-    all_ = apart.select("shingle", "same", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), "largest")
+                                                   F.count("component").alias("n"), F.min("least").alias("least")).where("n > 1").drop("n")
+    apart = stored(spark, rows.join(largest, ["shingle", "same"]).where(f"{100 + percent} * most >= {percent} * (size + least)"), "apart")
+    few = apart.where("component != largest").select("shingle", "same", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("most").alias("most_a"))
+    all_ = apart.select("shingle", "same", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), F.col("most").alias("most_b"), "largest")
     pairs = few.join(all_, ["shingle", "same"]).where(
-        f"of_a != of_b AND (of_b = largest OR a < b) AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+        f"of_a != of_b AND (of_b = largest OR a < b) AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b) "
+        f"AND {100 + percent} * least(most_a, most_b) >= {percent} * (size_a + size_b)")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "same",
                          F.when(F.col("a") < F.col("b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
                          F.when(F.col("a") < F.col("b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"))
