@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_kb.llm.components import connected_components
@@ -206,10 +206,8 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     members = stored(spark, named.groupBy("whole", group, F.col("n").alias("size")).agg(F.min("doc_id").alias("id")), "members")
     heads = named.select(group, "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = heads.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last").select("shingle")
-    # Of what comes before a shingle, two documents can only share what other groups' prefixes have too. ``most``: how
-    # many shingles a document with this one can share with another that has it in its prefix.
-    before = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1
-    met = heads.join(shared, "shingle").distinct().select("shingle", "group", (F.col("n") - F.col("place") + before).alias("most"))
+    # ``most``: how many shingles a document can share with another if this is the first that they share.
+    met = heads.join(shared, "shingle").distinct().select("shingle", "group", (F.col("n") - F.col("place")).alias("most"))
     met = stored(spark, met, "met")
 
     # Each document is first compared with its group's first, and with that of the group that most of its shared
@@ -228,27 +226,31 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     links = stored(spark, similar_pairs(near, docs, size, percent), "links")
     joined = connected_components(links)
 
-    # What a shingle's documents have not been joined to yet: all but its largest component, against all. A document
-    # that can't share enough even with the shingle's smallest one has no link there.
+    # What a shingle's documents have not been joined to yet: all but its largest component, against all. Two documents
+    # meet only at shingles that can be the first they share; what their prefixes share then tells most pairs apart.
     placed = members.join(joined, F.col("id") == F.col("node"), "left").select(
         "id", "size", "group", F.coalesce("component", "id").alias("component"))
     alone = leaders.where("n > 1").select(F.col("group").alias("shingle"), "group", F.col("leader.size").alias("most"), F.lit(True).alias("same"))
     rows = met.select("shingle", "group", "most", F.lit(False).alias("same")).union(alone).join(placed, "group")
-    rows = stored(spark, rows.select("shingle", "same", "id", "size", "component", "most"), "rows")
+    rows = stored(spark, rows.select("shingle", "same", "id", "size", "group", "component", "most"), "rows")
     parts = rows.groupBy("shingle", "same", "component").agg(F.count("id").alias("count"), F.min("size").alias("least"))
     largest = parts.groupBy("shingle", "same").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                                    F.count("component").alias("n"), F.min("least").alias("least")).where("n > 1").drop("n")
     apart = stored(spark, rows.join(largest, ["shingle", "same"]).where(f"{100 + percent} * most >= {percent} * (size + least)"), "apart")
-    few = apart.where("component != largest").select("shingle", "same", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("most").alias("most_a"))
-    all_ = apart.select("shingle", "same", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), F.col("most").alias("most_b"), "largest")
+    document = F.struct("id", "size", "group")
+    few = apart.where("component != largest").select("shingle", "same", document.alias("x"), F.col("component").alias("of_x"), F.col("most").alias("most_x"))
+    all_ = apart.select("shingle", "same", document.alias("y"), F.col("component").alias("of_y"), F.col("most").alias("most_y"), "largest")
     pairs = few.join(all_, ["shingle", "same"]).where(
-        f"of_a != of_b AND (of_b = largest OR a < b) AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b) "
-        f"AND {100 + percent} * least(most_a, most_b) >= {percent} * (size_a + size_b)")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "same",
-                         F.when(F.col("a") < F.col("b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
-                         F.when(F.col("a") < F.col("b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"))
-    pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("same").alias("n"), F.max("same").alias("same"))
-    pairs = stored(spark, pairs.where(f"same OR {_may_link(percent)}").select("a", "b"), "pairs")
+        f"of_x != of_y AND (of_y = largest OR x.id < y.id) AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) "
+        f"AND {100 + percent} * least(most_x, most_y) >= {percent} * (x.size + y.size)")
+    pairs = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.max("same").alias("same")).select(
+        "same", *(F.col(f"{c}.{name}").alias(to) for c, end in (("x", "a"), ("y", "b"))
+                  for name, to in (("id", end), ("size", f"size_{end}"), ("group", f"group_{end}"))))
+    common = met.groupBy("group").agg(F.collect_list("shingle").alias("common"))
+    ends = [common.select(F.col("group").alias(f"group_{c}"), F.col("common").alias(f"common_{c}")) for c in "ab"]
+    counted = pairs.where("NOT same").join(ends[0], "group_a").join(ends[1], "group_b").withColumn(
+        "n", F.size(F.array_intersect("common_a", "common_b"))).where(_may_link(percent))
+    pairs = stored(spark, pairs.where("same").select("a", "b").union(counted.select("a", "b")), "pairs")
     links = links.union(similar_pairs(pairs, docs, size, percent))
     joined = connected_components(links)
 
