@@ -339,30 +339,6 @@ def hashed_text_search(questions: DataFrame, snapshot: DataFrame, dim: int = 102
     return rank_candidates(knn_candidates(docs, q, sparse_dim=dim, **blocks))
 
 
-# ---------------------------------------------------------------- caller-supplied model
-
-def model_text_search(questions: DataFrame, snapshot: DataFrame, embed, dim: int, **blocks) -> DataFrame:
-    """Search question text with a caller-supplied embedding model over model-embedded documents.
-
-    ``embed`` maps a pandas Series of texts to a sequence of ``dim``-length
-    vectors; it runs in Arrow batches on the executors for both sides.
-    """
-    ship_package(questions.sparkSession)
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None else np.asarray(v, dtype=np.float32) for v in
-                          embed(texts.fillna(""))])
-
-    docs = (snapshot.select("id", encode("text").alias("vec"), "doc_type", "warehouse", "week")
-            .where(usable_vector(F.col("vec"), dim)))
-    q = (questions.where(F.col("question").isNotNull() & (F.length(F.trim("question")) > 0))
-         .withColumn("model_vector", encode("question")))
-    hits = rank_candidates(knn_candidates(docs, prepare_queries(q, dim, vector="model_vector"), **blocks))
-    return (hits.join(snapshot.select("id", "doc_type", "warehouse", "week"), "id")
-            .select("question_id", "rank", "id", "score", "doc_type", "warehouse", "week"))
-
-
 def _questions_sql(dim: int = 32) -> str:
     return f"""
 qs AS (SELECT question_id, [x::DOUBLE FOR x IN query_vector] AS qv, coalesce(num_docs, 5) AS k,

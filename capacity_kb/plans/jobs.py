@@ -275,7 +275,9 @@ def hashed_text_search(spark, root):
 
 def model_text_search(spark, root):
     emb = HashingEmbedder(256)
-    return search.model_text_search(_t(spark, root, "questions"), _snapshot(spark, root), emb.encode, emb.dim)
+    store = vindex.VectorIndex(spark, fresh_dir(spark, "text-index"))
+    vindex.sync_to_snapshot(store, _snapshot(spark, root), emb)
+    return vindex.text_search(store, _t(spark, root, "questions"), emb)
 
 
 # ---- prompting

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from capacity_kb.operators import facts, kb
 from capacity_kb.plans import ingest, incremental, jobs, refresh
-from capacity_kb.plans.embedders import HashingEmbedder
-from capacity_kb.plans.index import IndexMismatch, VectorIndex, sync_to_snapshot
+from capacity_kb.plans.embedders import Embedder, HashingEmbedder
+from capacity_kb.plans.index import IndexMismatch, VectorIndex, sync_to_snapshot, text_search
 from capacity_kb.sources import read_table
 from capacity_kb.sources.tables import table_path
 from tests.oracle import data_dir
@@ -132,3 +132,32 @@ def test_answers_record_model_failures_per_row(spark):
     assert len(out) == q.count()
     assert all((r.answer is None) == (r.error is not None) for r in out)
     assert any(r.error for r in out) and any(r.answer == "ok" for r in out)
+
+
+def test_text_search_embeds_only_the_questions_and_each_once(spark):
+    documents = spark.createDataFrame(
+        [("a", 1, "Lund", "warehouse", "Lund is full"), ("b", 1, "Oslo", "warehouse", "Oslo has room"),
+         ("c", 2, None, "network_summary", "all sites have room")],
+        "id string, week int, warehouse string, doc_type string, text string").withColumn("week_start", F.lit("2024-01-01").cast("date"))
+    questions = spark.createDataFrame(
+        [(1, "is Lund full", 1, None), (2, "Oslo room", 2, {"doc_type": "warehouse"}), (3, None, 5, None), (4, "  ", 5, None),
+         (5, "room", 5, {"warehouse": "Lund"}), (6, "Lund", 0, None)],
+        "question_id long, question string, num_docs int, filters map<string,string>")
+    index, plain, log = VectorIndex(spark, _fresh() + "/index"), HashingEmbedder(64), _fresh() + "/seen"
+    with pytest.raises(ValueError):
+        text_search(index, questions, plain)
+    sync_to_snapshot(index, documents, plain)
+
+    def encode(texts):
+        with open(log, "a") as f:
+            f.writelines(f"{text}\n" for text in texts)
+        return plain.encode(texts)
+
+    hits = text_search(index, questions, Embedder(plain.name, plain.dim, encode))
+    found = [(r.question_id, r.rank, r.id) for r in hits.orderBy("question_id", "rank").collect()]
+    assert found == [(1, 1, "a"), (2, 1, "b"), (2, 2, "a"), (5, 1, "a")]
+    with open(log) as f:
+        assert sorted(f.read().splitlines()) == ["Lund", "Oslo room", "is Lund full", "room"]
+    for other in (HashingEmbedder(32), Embedder("another", 64, plain.encode)):
+        with pytest.raises(IndexMismatch):
+            text_search(index, questions, other)
