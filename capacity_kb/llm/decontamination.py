@@ -1,14 +1,13 @@
 """Find passages of documents that nearly equal a benchmark item.
 
-A window of words is embedded by a random walk: each step writes down the word it stands on and then moves on or
-stays, as a random function of step and word says. After an edit the walks of two texts soon meet again, so a small
-edit distance becomes a small Hamming distance. Hashes of a few sampled steps therefore agree for some of many
-samples. Where the whole walks agree on enough steps too, the exact edit distance decides.
+Edits leave runs of characters whole between them. A passage that nearly equals an item therefore shares many short
+runs with it, and all of them at about the same distance from its start. Where enough runs of an item, from any part of
+it, agree on a start, the exact edit distance decides.
 """
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,197 +16,216 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_kb.llm.text import mix, slices, utf8, word_table, words
+from capacity_kb.llm.text import slices, utf8
 from capacity_kb.session import ship_package
 from capacity_kb.sources import read_table
 
 #: Edits allowed for each character of an item.
 MAX_EDITS = 0.2
 
-#: Least share of items within the edits above that are to be found.
-TARGET_RECALL = 0.995
-#: Share of steps on which the walks of such texts agree, and steps sampled for one hash.
-AGREEMENT, SAMPLED = 0.8, 4
-#: Hashes for each window, so that one at least agrees with the target recall.
-HASHES = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - AGREEMENT ** SAMPLED))
-
-#: Least share of steps on which the whole walks of a window and an item agree before their texts are compared.
-LEAST_AGREEMENT = 0.4
-
-#: Steps of a walk by the least words of an item: it passes a word in about two steps, so it seldom leaves the item.
-#: Shorter items are too common to tell.
-WALKS = {6: 9, 12: 18, 24: 36}
+#: By the least length of an item: the length of its runs, the step from one run of a document to the next, and the share
+#: of the item's length, less a number, that must agree. Of items with random edits of the full 20%, at least 99.5% have so
+#: many whole runs.
+RUNS = {24: (4, 1, 1 / 4, 2), 48: (5, 1, 1 / 6, 2), 80: (6, 2, 1 / 24, -1), 160: (6, 4, 1 / 50, -2)}
+#: Shorter items are found by their first characters and must occur unchanged.
+FIRST_RUN = 4
 
 #: Items searched for in one pass over the documents; bounds what tasks are sent.
 ITEMS_PER_PASS = 20_000
+#: Runs compared at once, to bound memory where a text repeats itself.
+HITS_AT_ONCE = 1 << 22
 
-_WORDS = word_table(bytes(c for c in range(128) if not chr(c).isalnum()))
-_FACTOR = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased texts with spaces for white space and punctuation beyond ASCII, the same with it, and row bounds.
-
-    These are the characters from U+0080 to U+00BF and from U+2000 to U+207F. Lower-casing keeps the number of
-    characters.
-    """
-    lower, bounds = utf8(pc.utf8_lower(texts))
-    data = np.concatenate([lower, np.zeros(2, np.uint8)])
-    two = np.flatnonzero(data[:-2] == 0xC2)
-    three = np.flatnonzero(data[:-2] == 0xE2)
-    three = three[(data[three + 1] & 0xFE) == 0x80]
-    for place in (two, two + 1, three, three + 1, three + 2):
-        data[place] = ord(" ")
-    return data[:-2], lower, bounds
-
-
-def _samples(steps: int) -> list[np.ndarray]:
-    """The sampled steps of each hash, the same in every process."""
-    draw = np.random.default_rng(steps)
-    return [np.sort(draw.choice(steps, SAMPLED, replace=False)) for _ in range(HASHES)]
-
-
-_SAMPLES = {steps: _samples(steps) for steps in WALKS.values()}
+_SEPARATOR = np.zeros(0x2081, bool)
+_SEPARATOR[[c for c in range(128) if not chr(c).isalnum()]] = True
+_SEPARATOR[0x80:0xC0] = _SEPARATOR[0x2000:0x2080] = True
+#: Thai, Lao, Burmese, Khmer, Chinese and Japanese have no spaces between words.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\U0003FFFF]")
+_FACTOR, _LAST_FACTOR = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 
-def walk(symbols: np.ndarray, at: np.ndarray, steps: int, second: bool = False) -> Iterator[np.ndarray]:
-    """What the walks from the words ``at`` write down, step by step. Their ends must lie within the symbols.
+def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased code points with one space for all white space and punctuation between two words.
 
-    The second walk is steered by other bits of the words' hashes.
+    Returns those of all rows, the place of each in the given texts, and the bounds of the rows in both. Lower-casing
+    keeps the number of characters.
     """
-    at = at.copy()
-    for step in range(steps):
-        here = symbols[at]
-        yield here
-        at += ((here >> np.uint64((step + 27 * second) % 64)) & np.uint64(1)).astype(np.int64)
+    lower = pc.utf8_lower(texts.fill_null(""))
+    bounds = np.concatenate([[0], np.cumsum(pc.utf8_length(lower).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    codes = np.frombuffer(utf8(lower)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    inside = ~_SEPARATOR[np.minimum(codes, len(_SEPARATOR) - 1)]
+    kept = inside.copy()
+    kept[1:] |= inside[:-1]
+    place = np.flatnonzero(kept)
+    return np.where(inside[place], codes[place], np.uint32(ord(" "))), place, np.searchsorted(place, bounds), bounds
 
 
-def _padded(symbols: np.ndarray) -> np.ndarray:
-    return np.concatenate([symbols, np.zeros(max(WALKS.values()), np.uint64)])
+def _text(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
 
 
-def window_hashes(symbols: np.ndarray, walks: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each number of steps and hash, a hash of the window that begins at every word.
-
-    Odd hashes sample the second walk.
-    """
-    n, padded = len(symbols), _padded(symbols)
-    keys = {(steps, k): np.full(n, steps * HASHES + k, np.uint64) for steps in walks for k in range(HASHES)}
-    for second in (0, 1):
-        for step, here in enumerate(walk(padded, np.arange(n), max(walks), bool(second))):
-            for (steps, k), key in keys.items():
-                if k % 2 == second and step in _SAMPLES[steps][k]:
-                    key *= _FACTOR
-                    key += here
-    for (steps, _), key in keys.items():
-        yield steps, mix(key)
+def run_hashes(codes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, in order, a hash of the run that begins at every character."""
+    padded = np.concatenate([codes, np.zeros(max(sizes, default=0), np.uint32)])
+    key = np.zeros(len(codes), np.uint32)
+    for i in range(max(sizes, default=0)):
+        key *= _FACTOR
+        key += padded[i:i + len(codes)]
+        if i + 1 in sizes:
+            yield i + 1, key * _LAST_FACTOR
 
 
-def prefix_distance(item: str, text: str) -> tuple[int, int]:
-    """The least edit distance between an item and any beginning of a text, and where that beginning ends.
+def distances(item: str, text: str, anywhere: bool = False) -> Iterator[int]:
+    """For each end in a text, the edit distance between an item and the text up to there.
 
-    A column of the distance matrix is kept as two integers with a bit for each character of the item.
+    With ``anywhere``, the text may begin at any character. A column of the distance matrix is kept as two integers with a bit for each character of the item.
     """
     places: dict[str, int] = {}
     for i, c in enumerate(item):
         places[c] = places.get(c, 0) | 1 << i
     every, last = (1 << len(item)) - 1, 1 << len(item) - 1
     up, down = every, 0
-    now = least = len(item)
-    end = 0
-    for j, c in enumerate(text, 1):
+    now = len(item)
+    for c in text:
         same = places.get(c, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right_up = down | ~(diagonal | up) & every
         right_down = up & diagonal
         now += bool(right_up & last) - bool(right_down & last)
-        right_up = right_up << 1 | 1
+        right_up = right_up << 1 | (not anywhere)
         right_down <<= 1
         up = (right_down | ~(diagonal | right_up)) & every
         down = right_up & diagonal & every
-        if now < least:
-            least, end = now, j
-    return least, end
+        yield now
+
+
+def prefix_distance(item: str, text: str) -> tuple[int, int]:
+    """The least edit distance between an item and any beginning of a text, and where that beginning ends."""
+    return min(((d, end) for end, d in enumerate(distances(item, text), 1)), default=(len(item), 0), key=lambda x: x[0])
+
+
+def passages(item: str, text: str, most: int) -> list[tuple[int, int, int]]:
+    """(distance, start, end) of the passages within ``most`` edits of an item; of those that overlap, the nearest."""
+    ends: list[tuple[int, int]] = []
+    for end, distance in enumerate(distances(item, text, anywhere=True), 1):
+        if distance > most:
+            continue
+        if not ends or end - ends[-1][1] >= len(item) - most:
+            ends.append((distance, end))
+        elif distance < ends[-1][0]:
+            ends[-1] = distance, end
+    return [(d, end - prefix_distance(item[::-1], text[max(end - len(item) - d, 0):end][::-1])[1], end) for d, end in ends]
+
+
+def occurrences(item: str, text: str) -> list[tuple[int, int, int]]:
+    """(0, start, end) of the places where a text has an item as whole words."""
+    before, after = ("" if _UNSPACED.match(c) else edge for c, edge in ((item[0], r"(?<!\S)"), (item[-1], r"(?!\S)")))
+    return [(0, *m.span()) for m in re.finditer(before + re.escape(item) + after, text)]
 
 
 class BenchmarkIndex:
-    """Items by the hashes of their beginnings."""
+    """Items by the hashes of their runs."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], max_edits: float = MAX_EDITS):
         """``items``: (item_id, text)."""
-        self.ids = [i for i, _ in items]
-        data, _, bounds = _plain(pa.array([t for _, t in items], pa.string()))
-        symbols, first, end, rows = words(data, bounds, _WORDS)
-        self.texts = [_joined(data, first[a:b], end[a:b]) for a, b in zip(rows, rows[1:])]
-        keys, owners = [], []
-        lengths = np.diff(rows)
-        self.steps = np.array([0, *WALKS.values()])[np.searchsorted(list(WALKS), lengths, side="right")]
-        self.walks = sorted(set(self.steps[self.steps > 0].tolist()))
-        self.symbols, self.begin = _padded(symbols), rows[:-1]
-        for steps, key in window_hashes(symbols, self.walks) if self.walks else ():
-            own = np.flatnonzero(self.steps == steps)
-            keys.append(key[rows[own]])
-            owners.append(own)
-        keys, owners = np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
-        by_key = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[by_key], owners[by_key]
-        bits = min(max(int(len(keys) * 64).bit_length(), 16), 26)
-        self.shift = np.uint64(64 - bits)
-        self.marks = np.zeros(1 << bits, bool)
-        self.marks[self.keys >> self.shift] = True
-
-    def candidates(self, symbols: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs of a window's first word and an item whose walks agree well enough, in order."""
-        none = np.zeros(0, np.int64)
-        windows, items = [none], [none]
-        for _, key in window_hashes(symbols, self.walks) if self.walks else ():
-            at = np.flatnonzero(self.marks[key >> self.shift])
-            low = np.searchsorted(self.keys, key[at])
-            n = np.searchsorted(self.keys, key[at], side="right") - low
-            windows.append(np.repeat(at, n))
-            items.append(self.owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        pairs = np.unique(np.stack([np.concatenate(windows), np.concatenate(items)], 1), axis=0)
-        padded, found = _padded(symbols), []
-        for steps in self.walks:
-            at, item = pairs[self.steps[pairs[:, 1]] == steps].T
-            agree = [sum((a == b for a, b in zip(walk(padded, at, steps, second), walk(self.symbols, self.begin[item], steps, second))),
-                         np.zeros(len(at), int)) for second in (False, True)]
-            near = np.maximum(*agree) >= LEAST_AGREEMENT * steps
-            found += zip(at[near].tolist(), item[near].tolist())
-        return sorted(found)
-
-
-def _joined(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> str:
-    return b" ".join(data[a:b].tobytes() for a, b in zip(first, end)).decode("utf-8", "replace")
-
-
-def _leaks(shared, max_edits: float):
+        codes, _, rows, _ = _plain(pa.array([t for _, t in items], pa.string()))
+        texts = [(i, _text(codes[a:b]).strip()) for (i, _), a, b in zip(items, rows, rows[1:])]
+        self.ids, self.texts = [i for i, t in texts if len(t) >= min(RUNS)], [t for _, t in texts if len(t) >= min(RUNS)]
+        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.most = np.where(self.lengths < min(RUNS), 0, (max_edits * self.lengths).astype(np.int64))
+        self.spread = np.where(self.most > 0, self.most // 2 + 2, 0)
+        self.least = np.ones(len(self.texts), np.int64)
+        runs: dict[tuple[int, int], list] = {}
+        for item, text in enumerate(self.texts):
+            size, step, n = min(len(text), FIRST_RUN), 1, 1
+            for length, (run, apart, share, less) in RUNS.items():
+                if len(text) >= length:
+                    size, step, n, self.least[item] = run, apart, len(text) - run + 1, int(share * len(text)) - less
+            own = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            runs.setdefault((size, step), []).append((next(run_hashes(own, [size]))[1][:n], (item << 40) - np.arange(n)))
+        self.tables = {}
+        for kind, found in runs.items():
+            keys, starts = map(np.concatenate, zip(*found))
+            shift = np.uint32(32 - min(max((16 * len(keys)).bit_length(), 12), 24))
+            keys >>= shift
+            order = np.argsort(keys, kind="stable")
+            first = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=1 << 32 - int(shift)))]).astype(np.int32)
+            self.tables[kind] = shift, first, starts[order]
+
+    def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the first and last place where enough of their runs say that they start."""
+        reach = 2 * int(self.lengths.max(initial=0))
+        keys = []
+        hashes = dict(run_hashes(codes, [size for size, _ in self.tables]))
+        for (size, step), (shift, first, own_starts) in self.tables.items():
+            key = hashes[size][::step] >> shift
+            low = first[key]
+            n = first[1:][key] - low
+            at = np.flatnonzero(n)
+            low, n = low[at].astype(np.int64), n[at].astype(np.int64)
+            at *= step
+            total, begin = np.cumsum(n), 0
+            while begin < len(at):
+                stop = int(np.searchsorted(total, total[begin] + HITS_AT_ONCE))
+                stop = max(stop, int(np.searchsorted(at, at[begin] + 2 * reach)))
+                part = slice(begin, stop)
+                hit = np.repeat(low[part] - total[part] + n[part] + total[begin] - n[begin], n[part])
+                hit += np.arange(len(hit))
+                starts = own_starts[hit]
+                starts += np.repeat(at[part] + reach, n[part])
+                starts.sort()
+                items = starts >> 40
+                last = np.arange(len(starts)) + self.least[items] - 1
+                far = starts.take(last, mode="clip") - starts > self.spread[items]
+                keys.append(starts[~far & (last < len(starts))])
+                begin = stop if stop >= len(at) else int(np.searchsorted(at, at[stop] - reach))
+        found = np.unique(np.concatenate([*keys, np.zeros(0, np.int64)]))
+        items = found >> 40
+        new = np.flatnonzero(np.diff(found) > self.lengths[items[1:]]) + 1 if len(found) else found
+        for group in np.split(found, new) if len(found) else ():
+            item = int(group[0] >> 40)
+            yield item, *(int(x) - (item << 40) - reach for x in (group[0], group[-1]))
+
+    def leaks(self, codes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item, start, end, distance) of every passage, its places among all code points."""
+        for item, low, high in self.candidates(codes):
+            text, most = self.texts[item], int(self.most[item])
+            low, high = max(low - most - 1, 0), high + int(self.spread[item]) + len(text) + most + 1
+            row = int(np.searchsorted(rows, low, side="right")) - 1
+            while row < len(rows) - 1 and rows[row] < high:
+                a, b = max(low, int(rows[row])), min(high, int(rows[row + 1]))
+                window = _text(codes[a:b])
+                if len(text) < min(RUNS):
+                    found = occurrences(text, window)
+                else:
+                    found = passages(text, window, most) if self._alike(item, codes[a:b]) else []
+                for distance, start, end in found:
+                    yield row, item, a + start, a + end, distance
+                row += 1
+
+    def _alike(self, item: int, window: np.ndarray) -> bool:
+        """Whether a window is worth the exact check: edits at every fifth character leave more runs of four whole."""
+        length = int(self.lengths[item])
+        if length < 80 or len(window) > 4 * length:
+            return True
+        own = np.frombuffer(self.texts[item].encode("utf-32-le"), np.uint32)
+        (_, a), (_, b) = (next(run_hashes(x, [4])) for x in (own, window))
+        same, more = a[:, None] == b, length // 8 - 1
+        if same.any(axis=1).sum() <= more:
+            return False
+        place, at = np.nonzero(same)
+        starts = np.sort(at - place)
+        return bool((starts[more:] - starts[:len(starts) - more] <= self.spread[item]).any())
+
+
+def _leaks(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
             for part in slices(batch):
-                data, lower, bounds = _plain(part["text"])
-                symbols, first, end, rows = words(data, bounds, _WORDS)
-                ids, best = part["doc_id"].to_pylist(), {}
-                for at, item in index.candidates(symbols):
-                    row = int(np.searchsorted(rows, at, side="right")) - 1
-                    wanted = index.texts[item]
-                    most = int(max_edits * len(wanted))
-                    stop = min(int(np.searchsorted(first, first[at] + 4 * (len(wanted) + most))), int(rows[row + 1]))
-                    window = _joined(data, first[at:stop], end[at:stop])[:len(wanted) + most]
-                    distance, reach = prefix_distance(wanted, window)
-                    if distance <= most:
-                        passages = best.setdefault((row, item), [])
-                        now = (distance, at, at + window[:reach].rstrip(" ").count(" "))
-                        if passages and at <= passages[-1][2]:  # of windows that overlap, the nearest to the item
-                            passages[-1] = min(passages[-1], now)
-                        else:
-                            passages.append(now)
-                out = []
-                for (row, item), passages in best.items():
-                    for distance, at, last in passages:
-                        a, b = (len(lower[bounds[row]:x].tobytes().decode("utf-8", "replace")) for x in (first[at], end[last]))
-                        out.append((ids[row], index.ids[item], a, b, distance))
+                codes, place, rows, bounds = _plain(part["text"])
+                ids = part["doc_id"].to_pylist()
+                out = [(ids[row], index.ids[item], int(place[start] - bounds[row]), int(place[end - 1] + 1 - bounds[row]), distance)
+                       for row, item, start, end, distance in index.leaks(codes, rows)]
                 types = (part["doc_id"].type, pa.int64(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out) if out else [()] * 5, types, strict=True)],
                                       names=["doc_id", "item_id", "start", "end", "distance"])
@@ -219,8 +237,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
     """Passages of documents (doc_id, text) that nearly equal an item (item_id, text) of a benchmark.
 
     Letter case, white space and punctuation don't count. Returns (doc_id, item_id, start, end, distance): the passage in
-    code points and its edits. Each occurrence is a row. Null texts match nothing, nor do items of fewer than
-    six words. Documents without an id are searched too. A benchmark beyond ITEMS_PER_PASS items takes
+    code points and its edits. Each occurrence is a row. Items of fewer than 24 characters match nothing. Texts without letters and digits match nothing. Documents without an id are searched too. A benchmark beyond ITEMS_PER_PASS items takes
     several passes.
     """
     spark = docs.sparkSession
@@ -230,9 +247,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
     found = []
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in own]))
+        shared = spark.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in own], max_edits))
         found.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _leaks(shared, max_edits), "doc_id long, item_id long, start long, end long, distance long"))
+            _leaks(shared), "doc_id long, item_id long, start long, end long, distance long"))
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
