@@ -129,7 +129,7 @@ class BenchmarkIndex:
         """``items``: (item_id, text)."""
         codes, _, rows, _ = _plain(pa.array([t for _, t in items], pa.string()))
         texts = [(i, _text(codes[a:b]).strip()) for (i, _), a, b in zip(items, rows, rows[1:])]
-        self.ids, self.texts = [i for i, t in texts if len(t) >= min(RUNS)], [t for _, t in texts if len(t) >= min(RUNS)]
+        self.ids, self.texts = [i for i, t in texts if t], [t for _, t in texts if t]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
         self.most = np.where(self.lengths < min(RUNS), 0, (max_edits * self.lengths).astype(np.int64))
         self.spread = np.where(self.most > 0, self.most // 2 + 2, 0)
@@ -237,7 +237,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
     """Passages of documents (doc_id, text) that nearly equal an item (item_id, text) of a benchmark.
 
     Letter case, white space and punctuation don't count. Returns (doc_id, item_id, start, end, distance): the passage in
-    code points and its edits. Each occurrence is a row. Items of fewer than 24 characters match nothing. Texts without letters and digits match nothing. Documents without an id are searched too. A benchmark beyond ITEMS_PER_PASS items takes
+    code points and its edits. Each occurrence is a row. Items of fewer than 24 characters must occur unchanged, as
+    whole words. Texts without letters and digits match nothing. Documents without an id are searched too. A benchmark beyond ITEMS_PER_PASS items takes
     several passes.
     """
     spark = docs.sparkSession
