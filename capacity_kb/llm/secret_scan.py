@@ -20,8 +20,10 @@ HEX = r"[0-9a-f]{32,}"
 #: Strings that may be keys: unbroken runs of key characters.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 24
-#: Least bits per character of some window: of hexadecimal candidates, and of all others.
-HEX_BITS, MIXED_BITS = 3.2, 4.0
+#: Least bits per character of some window, by the first form that a candidate has: hexadecimal, base32, and digits with
+#: letters of one case. About 99 in 100 random windows of the last two alphabets have as many. MIXED_BITS is for all others.
+LEAST_BITS = (("^[0-9a-fA-F]+$", 3.2), ("[A-Z2-7]{24}|[a-z2-7]{24}", 3.54), ("[A-Z0-9]{24}|[a-z0-9]{24}", 3.6))
+MIXED_BITS = 4.0
 #: Candidates that are no secrets: words and paths without digits, numbers, UUIDs, published digests, placeholders.
 ALLOWED = (
     r"^[A-Za-z/_=+-]+$",
@@ -90,7 +92,9 @@ def _high_entropy(candidate: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | candidate.rlike(pattern)
-    least = F.when(candidate.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    least = F.lit(MIXED_BITS)
+    for pattern, bits in reversed(LEAST_BITS):
+        least = F.when(candidate.rlike(pattern), bits).otherwise(least)
     return F.when(allowed, False).otherwise(window_entropy(candidate) >= least)
 
 
