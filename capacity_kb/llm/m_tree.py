@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capacity_kb.llm.text import stored
-from capacity_kb.session import ship_package
+from capacity_kb.llm.vector_grid import exactly, first_copies, matrix, search_cells, whole_vectors
 from capacity_kb.sources import read_table
 
 TOP = 20
@@ -26,22 +25,24 @@ QUERY_EVERY = 20
 
 #: Vectors of a page, and pages under a node above them.
 PAGE, FAN_OUT = 256, 16
-#: Vectors of a tree, and queries that search it at once; bound a task's memory.
-TREE_ROWS, QUERY_ROWS = 1 << 16, 1 << 12
 
 
 class MTree:
-    """A tree over the rows of a matrix. Every node is (centre, radius, distances to the centre, members)."""
+    """A tree over the rows of a matrix.
+
+    Every node is (centre, radius, reach, members). A member's reach is its distance to the centre, and for a page
+    its own radius on top: how far from the centre the vectors beneath it can lie.
+    """
 
     def __init__(self, vectors: np.ndarray, page: int = PAGE, fan_out: int = FAN_OUT):
         self.vectors = vectors
-        self.leaves = self._pages(vectors, page)
-        # Node above: the centres of near pages, with a radius that covers the pages' own.
+        self.leaves = self._pages(vectors.astype(np.float64, copy=False), page)
         self.nodes = []
         centres = np.array([c for c, *_ in self.leaves]).reshape(-1, vectors.shape[1])
+        radii = np.array([r for _, r, *_ in self.leaves])
         for centre, _, distances, members in self._pages(centres, fan_out):
-            radius = max(d + self.leaves[m][1] for d, m in zip(distances, members, strict=True))
-            self.nodes.append((centre, radius, distances, members))
+            reach = distances + radii[members]
+            self.nodes.append((centre, float(reach.max()), reach, members))
 
     @staticmethod
     def _pages(vectors: np.ndarray, most: int) -> list[tuple]:
@@ -61,25 +62,27 @@ class MTree:
             pages.append((centre, float(distances.max()), distances, rows))
         return pages
 
-    def search(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> list[tuple[float, int]]:
+    def search(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> list[tuple[int, int]]:
         """The ``k`` best (score, negative id) for a query, without the row ``own``; ties to smaller ids."""
-        length = float(np.sqrt(query @ query))
-        slack = 1e-9 * (1 + length)  # for rounding; scores are exact
-        best: list[tuple[float, int]] = []
-        queue = [(-(float(query @ c) + length * r), 0, i) for i, (c, r, *_) in enumerate(self.nodes)]
+        place = query.astype(np.float64, copy=False)
+        length = float(np.sqrt(place @ place))
+        slack = 1e-9 * (1 + length)  # bounds are rounded, scores are exact
+        best: list[tuple[int, int]] = []
+        queue = [(-(float(place @ c) + length * r), 0, i) for i, (c, r, *_) in enumerate(self.nodes)]
         heapq.heapify(queue)
         while queue:
             bound, leaf, i = heapq.heappop(queue)
             least = best[0][0] if len(best) == k else -np.inf
             if -bound + slack * (1 + abs(bound)) < least:
                 break
-            centre, _, distances, members = (self.leaves if leaf else self.nodes)[i]
-            middle = float(query @ centre)
-            near = members[middle + length * distances + slack * (1 + abs(middle)) >= least] if leaf else members
+            centre, _, reach, members = (self.leaves if leaf else self.nodes)[i]
+            middle = float(place @ centre)
+            # Stored distances alone show which members can't reach the best; those are never computed.
+            near = members[middle + length * reach + slack * (1 + abs(middle)) >= least]
             if not leaf:
                 for m in near:
                     c, r, *_ = self.leaves[m]
-                    heapq.heappush(queue, (-(float(query @ c) + length * r), 1, int(m)))
+                    heapq.heappush(queue, (-(float(place @ c) + length * r), 1, int(m)))
                 continue
             scores = self.vectors[near] @ query
             if len(scores) > k:
@@ -87,64 +90,28 @@ class MTree:
                 near, scores = near[good], scores[good]
             for score, vec_id in zip(scores.tolist(), ids[near].tolist()):
                 if vec_id != own:
-                    (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -vec_id))
+                    (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (int(score), -vec_id))
         return best
 
 
-def _vectors(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks()
-    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
-
-
-def _searched(k: int):
-    def run(key: tuple, rows: pa.Table, queries: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not rows.num_rows or not queries.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 3, names=names)
-        tree, ids = MTree(_vectors(rows["vector"])), rows["vec_id"].to_numpy()
-        found = [(q, -i, int(s)) for q, v in zip(queries["vec_id"].to_pylist(), _vectors(queries["vector"]), strict=True)
-                 for s, i in tree.search(v, k, ids, q)]
-        return pa.table([pa.array(x, pa.int64()) for x in (zip(*found) if found else [()] * 3)], names=names)
-
-    return run
-
-
-def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """Scale components and round them down: (vec_id, vector). Vectors that are null or have a null or non-finite
-    component are left out, and so are rows without an id."""
-    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
-
-
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """For each query (vec_id, vector) the ``k`` rows (vec_id, vector) with the highest inner product, but not
     itself: (query_id, rank, vec_id, score), ties to smaller ids.
 
-    Vectors meet those of their own length alone. Rows deal evenly into trees and queries into blocks, and each
-    pair of these is searched by itself. Of equal vectors only the ``k + 1`` smallest ids can be among the best,
-    so no more enter a tree.
+    Vectors meet those of their own length alone, and components are whole numbers. Products beyond 64 bits raise
+    OverflowError. Of equal vectors only the ``k + 1`` smallest ids can be among the best, so no more enter a tree.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    same = Window.partitionBy("vector").orderBy("vec_id")
-    vectors = stored(spark, vectors.distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    queries = stored(spark, queries.distinct(), "queries")
-    trees = -(-vectors.count() // TREE_ROWS) or 1
-    blocks = -(-queries.count() // QUERY_ROWS) or 1
-
-    def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        rows = rows.withColumn("size", F.size("vector")).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
-
-    cell = ["size", "tree", "block"]
-    found = dealt(vectors, "tree", trees, "block", blocks).groupBy(*cell).cogroup(
-        dealt(queries, "block", blocks, "tree", trees).groupBy(*cell)).applyInArrow(_searched(k), "query_id long, vec_id long, score long")
+    def search(rows: pa.Table, asked: pa.Table) -> list[tuple]:
+        own, places = exactly(matrix(rows["vector"]), matrix(asked["vector"]))
+        tree, ids = MTree(own), rows["vec_id"].to_numpy()
+        return [(q, -i, s) for q, v in zip(asked["vec_id"].to_pylist(), places, strict=True) for s, i in tree.search(v, k, ids, q)]
+
+    found = search_cells(first_copies(vectors, k + 1, "vector"), queries.distinct(), search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner products in whole numbers."""
-    vectors = whole_vectors(read_table(spark, root, "embeddings"))
+    vectors = whole_vectors(read_table(spark, root, "embeddings"), SCALE)
     return top_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
