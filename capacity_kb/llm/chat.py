@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capacity_kb.sources import read_table
 
-#: Marks around a message; texts that hold such marks lose them.
+#: Marks around a message. Within roles and texts a space takes their place, so what surrounds one can't make another.
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -48,7 +48,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                          F.coalesce("text", F.lit("")).alias("text")).where("conv_id IS NOT NULL").distinct()
     kept = turns.join(maximal_conversations(turns), "conv_id")
     marks = r"<\|im_(start|end)\|>"
-    message = F.concat(F.lit(BEGIN), F.regexp_replace("role", marks, ""), F.lit("\n"), F.regexp_replace("text", marks, ""),
+    message = F.concat(F.lit(BEGIN), F.regexp_replace("role", marks, " "), F.lit("\n"), F.regexp_replace("text", marks, " "),
                        F.lit(END + "\n"))
     # The unmarked text breaks ties between turns of equal number as it does for the prefixes.
     rows = F.array_sort(F.collect_list(F.struct("turn", "role", "text", message.alias("message"))))

@@ -17,7 +17,7 @@ from capacity_kb.llm.text import mix, packed, slices, unpacked, utf8
 from capacity_kb.session import ship_package
 from capacity_kb.sources import read_table
 
-#: Bytes on either side among which a cut's hash is the lowest: the least length of a chunk, and half the usual one.
+#: Bytes on either side among which a cut's hash is the lowest: about the least length of a chunk, and half the usual one.
 REACH = 16
 
 #: Least length in bytes of a run of repeated chunks that counts as a repeated passage.
@@ -40,7 +40,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cuts(data: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """Where chunks end: after bytes whose hash is lower than those of ``reach`` bytes before and after it."""
+    """Where chunks end: after bytes whose hash is the lowest among those of ``reach`` bytes before and after it.
+
+    Text that repeats itself within that reach has a row of equally low hashes. It is cut at the first and last of them
+    and about every two reaches from the first on, so that equal repetitions of any length share chunks. Cuts
+    within a character move behind it.
+    """
     if len(data) <= 2 * reach:
         return np.zeros(0, np.int64)
     rolled = gear_hashes(data)
@@ -50,9 +55,15 @@ def cuts(data: np.ndarray, reach: int = REACH) -> np.ndarray:
         low = np.minimum(low[:-step], low[step:])
         width += step
     middle = rolled[reach:len(rolled) - reach]
-    lowest = (middle < low[:len(middle)]) & (middle < low[reach + 1:reach + 1 + len(middle)])
-    ends = np.flatnonzero(lowest) + reach + 1
-    return ends[(data[ends] & 0xC0) != 0x80]  # not within a character
+    lowest = np.flatnonzero((middle <= low[:len(middle)]) & (middle <= low[reach + 1:reach + 1 + len(middle)]))
+    if not len(lowest):
+        return lowest
+    first = np.append(True, np.diff(lowest) > reach)
+    steps = (lowest - lowest[first][np.cumsum(first) - 1]) // (2 * reach)
+    ends = lowest[first | np.append(first[1:], True) | np.append(True, np.diff(steps) > 0)] + reach + 1
+    for _ in range(3):
+        ends = ends + ((data[ends] & 0xC0) == 0x80)
+    return np.unique(ends)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,9 +27,6 @@ PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 #: Pieces that one task packs. Each such group leaves about one sequence with room.
 GROUP_PIECES = 8192
 
-#: Passes of the local search over a group's sequences.
-SEARCH_PASSES = 4
-
 #: How the vocabulary splits a text before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: The vocabulary's special tokens.
@@ -123,53 +120,75 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: list[int], size: int, passes: int = SEARCH_PASSES) -> list[list[int]]:
-    """Local search: empty bins into the room that others have.
-
-    Bins with room are taken from the emptiest on. Each of their documents moves to the fullest bin with room
-    for it, or is exchanged for a shorter one there, or for two that are shorter together. An exchange is made
-    only if the other bin gets fuller than this one was, which raises the sum of squared fills, so the search
-    ends. Bins left empty disappear.
+def _least_pair(members: list[int], lengths: list[int], least: int) -> tuple[int, int] | None:
+    """The two of a bin that are shortest together, but not below ``least``."""
+    own = sorted(members, key=lengths.__getitem__)
+    best, i, j = None, 0, len(own) - 1
+    while i < j:
+        both = lengths[own[i]] + lengths[own[j]]
+        if both < least:
+            i += 1
+            continue
+        if best is None or both < lengths[best[0]] + lengths[best[1]]:
+            best = own[i], own[j]
+        j -= 1
+    return best
+
+
+def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
+    """Local search: empty bins into the room that others have, until there are as few as can be or no step helps.
+
+    Bins with room are taken from the emptiest on. Each of their documents moves to a bin that is at least as full, or
+    is exchanged for a shorter one there, or for two that are shorter together; of all such steps it takes the one
+    that leaves the other bin fullest. Every step raises the sum of squared fills, so the search ends. Bins left
+    empty disappear.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    for _ in range(passes):
+    fewest = -(-sum(lengths) // size)
+    bins, own = [list(b) for b in bins], np.array(lengths, np.int64)
+    where = np.zeros(len(lengths), np.int64)
+    for b, members in enumerate(bins):
+        where[members] = b
+    fill = np.array([own[b].sum() for b in bins], np.int64)
+    pairs = np.array([np.sort(own[b])[:2].sum() if len(b) > 1 else size for b in bins], np.int64)  # the two shortest
+
+    def step(i: int, low: int) -> tuple[int, int, tuple[int, ...]] | None:
+        """The best step for a document: (fill of the other bin afterwards, that bin, documents that come back)."""
+        length, steps = lengths[i], []
+        room = np.where((fill >= fill[low]) & (np.arange(len(bins)) != low), size - fill, 0)
+        most = np.where(room >= length, fill, -1)
+        if len(most) and most.max() >= 0:
+            steps.append((int(most.max()) + length, int(most.argmax()), ()))
+        gain = length - own
+        after = np.where((gain > 0) & (gain <= room[where]), fill[where] + gain, -1)
+        if after.max() >= 0:
+            j = int(after.argmax())
+            steps.append((int(after[j]), int(where[j]), (j,)))
+        if not steps or max(steps)[0] < size:
+            for high in np.flatnonzero((room > 0) & (pairs < length)).tolist():
+                back = _least_pair(bins[high], lengths, length - int(room[high]))
+                if back and lengths[back[0]] + lengths[back[1]] < length:
+                    steps.append((int(fill[high]) + length - lengths[back[0]] - lengths[back[1]], high, back))
+        return max(steps, default=None)
+
+    changed = True
+    while changed:
         changed = False
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=fill.__getitem__)
-        for at, low in enumerate(order):
-            others = order[:at:-1][:64]  # the fullest of the others
-            for i in sorted(bins[low], key=lengths.__getitem__, reverse=True):
-                best = None  # (fill afterwards, bin, documents that come back)
-                for high in others:
-                    room = size - fill[high]
-                    if not room or fill[high] < fill[low]:
-                        continue
-                    need = lengths[i] - room
-                    if need <= 0:
-                        back: tuple[int, ...] | None = ()
-                    else:
-                        own = sorted(bins[high], key=lengths.__getitem__)
-                        back = next(((j,) for j in own if need <= lengths[j] < lengths[i]), None)
-                        for x, j in enumerate(own) if back is None or lengths[back[0]] > need else ():
-                            k = next((k for k in own[x + 1:] if lengths[j] + lengths[k] >= need), None)
-                            if k is not None and lengths[j] + lengths[k] < (lengths[back[0]] if back else lengths[i]):
-                                back = (j, k)
-                                break
-                    if back is not None:
-                        after = fill[high] + lengths[i] - sum(lengths[j] for j in back)
-                        if best is None or after > best[0]:
-                            best = after, high, back
-                        if after == size:
-                            break
-                if best:
-                    after, high, back = best
-                    fill[low] += fill[high] - after
-                    fill[high] = after
-                    bins[low].remove(i)
-                    bins[high] = [j for j in bins[high] if j not in back] + [i]
-                    bins[low] += back
-                    changed = True
-        if not changed:
-            break
+        for low in np.argsort(fill, kind="stable").tolist():
+            for i in sorted(bins[low], key=lengths.__getitem__, reverse=True) if fill[low] < size else ():
+                if np.count_nonzero(fill) <= fewest:
+                    return [b for b in bins if b]
+                found = step(i, low)
+                if found is None:
+                    continue
+                after, high, back = found
+                fill[low] += fill[high] - after
+                fill[high] = after
+                bins[low] = [j for j in bins[low] if j != i] + list(back)
+                bins[high] = [j for j in bins[high] if j not in back] + [i]
+                where[[i, *back]] = high, *[low] * len(back)
+                for b in (low, high):
+                    pairs[b] = np.sort(own[bins[b]])[:2].sum() if len(bins[b]) > 1 else size
+                changed = True
     return [b for b in bins if b]
 
 

@@ -173,13 +173,15 @@ def _records(payloads: bool):
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """Read the archives named in the column ``archive``, a file at a time in each task.
+    """Read the archives named in the column ``archive``, as many at once as there are cores.
 
     Returns a row per record: archive, position of its frame, WARC fields by lower-case name, HTTP header and
     payload (null unless ``payloads``). A damaged archive raises ValueError.
     """
     ship_package(archives.sparkSession)
-    paths = archives.select("archive").repartition("archive")
+    paths = archives.select("archive")
+    # A number of its own for the partitions, because the few bytes of all paths would otherwise make one task.
+    paths = paths.repartitionByRange(max(paths.count(), 1), "archive")
     return paths.mapInArrow(_records(payloads), "archive string, position long, fields map<string,string>, http string, payload binary")
 
 
