@@ -24,25 +24,33 @@ SCALE = 64
 QUERY_EVERY = 20
 
 #: Vectors of a page, and pages under a node above them.
-PAGE, FAN_OUT = 256, 16
+PAGE, FAN_OUT = 1024, 16
 
 
 class MTree:
     """A tree over the rows of a matrix.
 
-    Every node is (centre, radius, reach, members). A member's reach is its distance to the centre, and for a page
-    its own radius on top: how far from the centre the vectors beneath it can lie.
+    Every node is (centre, radius, reach, first member, end). A member's reach is its distance to the centre, and for
+    a page its own radius on top: how far from the centre the vectors beneath it can lie. Members of a node lie
+    side by side: vectors in ``vectors`` and ``ids``, pages in ``leaves``.
     """
 
-    def __init__(self, vectors: np.ndarray, page: int = PAGE, fan_out: int = FAN_OUT):
-        self.vectors = vectors
-        self.leaves = self._pages(vectors.astype(np.float64, copy=False), page)
-        self.nodes = []
-        centres = np.array([c for c, *_ in self.leaves]).reshape(-1, vectors.shape[1])
-        radii = np.array([r for _, r, *_ in self.leaves])
-        for centre, _, distances, members in self._pages(centres, fan_out):
-            reach = distances + radii[members]
-            self.nodes.append((centre, float(reach.max()), reach, members))
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, page: int = PAGE, fan_out: int = FAN_OUT):
+        pages = self._pages(vectors.astype(np.float64, copy=False), page)
+        centres = np.array([c for c, *_ in pages]).reshape(-1, vectors.shape[1])
+        above = self._pages(centres, fan_out)
+        pages = [pages[m] for *_, members in above for m in members]
+        order = np.concatenate([members for *_, members in pages] or [np.zeros(0, np.int64)])
+        self.vectors, self.ids = vectors[order], ids[order]
+        self.leaves, at = [], 0
+        for centre, distances, members in pages:
+            self.leaves.append((centre, float(distances.max()), distances, at, at + len(members)))
+            at += len(members)
+        self.nodes, at = [], 0
+        for centre, distances, members in above:
+            reach = distances + [leaf[1] for leaf in self.leaves[at:at + len(members)]]
+            self.nodes.append((centre, float(reach.max()), reach, at, at + len(members)))
+            at += len(members)
 
     @staticmethod
     def _pages(vectors: np.ndarray, most: int) -> list[tuple]:
@@ -59,10 +67,10 @@ class MTree:
                 continue
             centre = own.mean(0)
             distances = np.sqrt(((own - centre) ** 2).sum(1))
-            pages.append((centre, float(distances.max()), distances, rows))
+            pages.append((centre, distances, rows))
         return pages
 
-    def search(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> list[tuple[int, int]]:
+    def search(self, query: np.ndarray, k: int, own: int) -> list[tuple[int, int]]:
         """The ``k`` best (score, negative id) for a query, without the row ``own``; ties to smaller ids."""
         place = query.astype(np.float64, copy=False)
         length = float(np.sqrt(place @ place))
@@ -75,20 +83,22 @@ class MTree:
             least = best[0][0] if len(best) == k else -np.inf
             if -bound + slack * (1 + abs(bound)) < least:
                 break
-            centre, _, reach, members = (self.leaves if leaf else self.nodes)[i]
+            centre, _, reach, first, end = (self.leaves if leaf else self.nodes)[i]
             middle = float(place @ centre)
             # Stored distances alone show which members can't reach the best; those are never computed.
-            near = members[middle + length * reach + slack * (1 + abs(middle)) >= least]
+            near = np.flatnonzero(length * reach >= least - middle - slack * (1 + abs(middle)))
             if not leaf:
-                for m in near:
+                for m in (near + first).tolist():
                     c, r, *_ = self.leaves[m]
-                    heapq.heappush(queue, (-(float(place @ c) + length * r), 1, int(m)))
+                    heapq.heappush(queue, (-(float(place @ c) + length * r), 1, m))
                 continue
-            scores = self.vectors[near] @ query
+            # A page of which most count is computed where it lies.
+            rows = slice(first, end) if 2 * len(near) > end - first else near + first
+            scores, ids = self.vectors[rows] @ query, self.ids[rows]
             if len(scores) > k:
-                good = scores >= max(least, np.partition(scores, -k - 1)[-k - 1])
-                near, scores = near[good], scores[good]
-            for score, vec_id in zip(scores.tolist(), ids[near].tolist()):
+                good = np.flatnonzero(scores >= (least if len(best) == k else np.partition(scores, -k - 1)[-k - 1]))
+                scores, ids = scores[good], ids[good]
+            for score, vec_id in zip(scores.tolist(), ids.tolist()):
                 if vec_id != own:
                     (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (int(score), -vec_id))
         return best
@@ -103,8 +113,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
     """
     def search(rows: pa.Table, asked: pa.Table) -> list[tuple]:
         own, places = exactly(matrix(rows["vector"]), matrix(asked["vector"]))
-        tree, ids = MTree(own), rows["vec_id"].to_numpy()
-        return [(q, -i, s) for q, v in zip(asked["vec_id"].to_pylist(), places, strict=True) for s, i in tree.search(v, k, ids, q)]
+        tree = MTree(own, rows["vec_id"].to_numpy())
+        return [(q, -i, s) for q, v in zip(asked["vec_id"].to_pylist(), places, strict=True) for s, i in tree.search(v, k, q)]
 
     found = search_cells(first_copies(vectors, k + 1, "vector"), queries.distinct(), search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
