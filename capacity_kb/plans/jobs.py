@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_kb.operators import analytics, documents, facts, kb, lines, planning, rag, scenarios, search, vectors
+from capacity_kb.operators import (analytics, documents, facts, kb, lines, outlook, overflow, planning, rag, scenarios, search,
+                                   vectors)
 from capacity_kb.plans import index as vindex
 from capacity_kb.plans.embedders import HashingEmbedder
 from capacity_kb.session import fresh_dir
@@ -185,6 +186,31 @@ def forecast_next_weeks(spark, root):
     return planning.forecast_next_weeks(planning.seasonal_profile_fit(f), f)
 
 
+def overflow_relief_plan(spark, root):
+    return overflow.overflow_relief_plan(_facts(spark, root), _t(spark, root, "sites"))
+
+
+def overflow_drivers(spark, root):
+    return overflow.overflow_drivers(_t(spark, root, "volume_lines"), _t(spark, root, "capacities"), _t(spark, root, "sites"))
+
+
+def overflow_backlog(spark, root):
+    return overflow.overflow_backlog(_facts(spark, root))
+
+
+def open_week_outlook(spark, root):
+    return outlook.open_week_outlook(_t(spark, root, "volume_lines"), _t(spark, root, "capacities"))
+
+
+def forecast_backtest(spark, root):
+    return outlook.forecast_backtest(_facts(spark, root))
+
+
+def overflow_risk_next_weeks(spark, root):
+    f = _facts(spark, root)
+    return outlook.overflow_risk_next_weeks(forecast_next_weeks(spark, root), f)
+
+
 # ---- documents and knowledge base
 def site_documents(spark, root):
     return documents.site_documents(_facts(spark, root))

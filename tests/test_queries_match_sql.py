@@ -2,7 +2,8 @@
 
 import pytest
 
-from capacity_kb.operators import analytics, documents, facts, kb, lines, planning, rag, scenarios, search, vectors
+from capacity_kb.operators import (analytics, documents, facts, kb, lines, outlook, overflow, planning, rag, scenarios, search,
+                                   vectors)
 from capacity_kb.plans import jobs
 from capacity_kb.plans import refresh as refresh_plan
 from tests.oracle import assert_same
@@ -62,6 +63,12 @@ CASES = {
     "question_validation": rag.QUESTION_VALIDATION_SQL,
     "forecast_refresh": refresh_plan.FORECAST_REFRESH_SQL,
     "capacity_gap_next_weeks": planning.CAPACITY_GAP_NEXT_WEEKS_SQL,
+    "overflow_relief_plan": overflow.OVERFLOW_RELIEF_PLAN_SQL,
+    "overflow_drivers": overflow.OVERFLOW_DRIVERS_SQL,
+    "overflow_backlog": overflow.OVERFLOW_BACKLOG_SQL,
+    "open_week_outlook": outlook.OPEN_WEEK_OUTLOOK_SQL,
+    "forecast_backtest": outlook.FORECAST_BACKTEST_SQL,
+    "overflow_risk_next_weeks": outlook.OVERFLOW_RISK_NEXT_WEEKS_SQL,
 }
 
 
