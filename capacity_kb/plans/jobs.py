@@ -394,3 +394,40 @@ def index_recall_report(spark, root):
     from capacity_kb.session import materialize
     q, idx = _t(spark, root, "questions"), materialize(_index(spark, root))
     return report(search.question_top_k_search(q, idx, VECTOR_DIM), approx(q, idx, VECTOR_DIM))
+
+
+def retrieval_relevance(spark, root):
+    from capacity_kb.operators.naming import retrieval_relevance as relevance
+    return relevance(_t(spark, root, "questions"), _hits(spark, root), _index(spark, root))
+
+
+# ---- publishing, passages and answers from text
+def publish_forecast_data(spark, root):
+    from capacity_kb.plans.publish import publish_forecast_data as publish
+    from capacity_kb.plans.refresh import database_name
+    location = fresh_dir(spark, "published")
+    database = database_name(location)
+    publish(spark, _t(spark, root, "volume_lines"), _t(spark, root, "capacities"), _t(spark, root, "sites"),
+            _t(spark, root, "scenario_rules"), database, location)
+    return spark.table(f"{database}.forecast_data")
+
+
+def knowledge_base_upsert(spark, root):
+    from capacity_kb.plans.upsert import knowledge_base_upsert as upsert
+    return upsert(spark, _t(spark, root, "volume_lines"), _t(spark, root, "capacities"), _t(spark, root, "sites"),
+                  fresh_dir(spark, "knowledge-base"))
+
+
+def passage_index(spark, root):
+    from capacity_kb.plans.passages import PassageIndex, sync_passages
+    index = PassageIndex(spark, fresh_dir(spark, "passage-index"))
+    return sync_passages(index, _snapshot(spark, root), HashingEmbedder(256)).drop("embedded")
+
+
+def text_question_answers(spark, root):
+    from capacity_kb.plans.text_index import TextIndex, sync_text_index
+    from capacity_kb.plans.text_index import text_question_answers as answers
+    work = fresh_dir(spark, "text-answers")
+    index = TextIndex(spark, f"{work}/index")
+    sync_text_index(index, _snapshot(spark, root))
+    return answers(index, _t(spark, root, "questions"), f"{work}/answers")
