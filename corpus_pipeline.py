@@ -6,7 +6,7 @@ the last returns their places in training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_kb.llm import decontamination, language_id, line_dedup, packing, shingle_join
@@ -30,16 +30,27 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return line_dedup.drop_repeated_lines(docs)
 
 
+def _id() -> Column:
+    """A document's id; without one, a number from its text, so that each such row is judged by itself."""
+    return F.coalesce(F.col("doc_id"), F.shiftrightunsigned(F.xxhash64("text"), 1))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    dropped = dropped.select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, _id() == F.col("dropped"), "left_anti")
+
+
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by nearly equal texts, keep the one with the smallest id."""
-    links = shingle_join.linked_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(links, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that are linked by nearly equal texts, keep the one with the smallest id.
+
+    Rows that share an id stay or go together, and so do equal texts without one.
+    """
+    return _without(docs, shingle_join.linked_documents(docs.withColumn("doc_id", _id())).where("component_id != doc_id"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark. Rows that share an id stay or go together."""
+    return _without(docs, decontamination.find_leaks(docs.withColumn("doc_id", _id()), read_table(spark, sf_dir, "benchmark")))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
