@@ -33,6 +33,11 @@ def clean_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame
             .withColumn("week_start", monday_of("expected_on")))
 
 
+def last_week(lines: DataFrame) -> F.Column:
+    """The latest week that usable lines expect volume in; reads no more than the columns that say so."""
+    return lines.where(is_valid_line()).select(F.max(monday_of("expected_on"))).scalar()
+
+
 def weekly_site_volume(lines: DataFrame) -> DataFrame:
     """One inbound volume per site and week from the clean lines, any site id."""
     return (clean_lines(lines)

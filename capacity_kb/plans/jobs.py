@@ -160,13 +160,14 @@ def preview_forecast_data(spark, root):
 
 # ---- scenarios and planning
 def apply_scenarios(spark, root):
-    return scenarios.apply_scenarios(lines.weekly_site_volume(_t(spark, root, "volume_lines")),
-                                     _t(spark, root, "scenario_rules"))
+    v = _t(spark, root, "volume_lines")
+    return scenarios.apply_scenarios(lines.weekly_site_volume(v), _t(spark, root, "scenario_rules"), lines.last_week(v))
 
 
 def scenario_impact(spark, root):
-    return scenarios.scenario_impact(lines.weekly_site_volume(_t(spark, root, "volume_lines")),
-                                     _t(spark, root, "scenario_rules"), _t(spark, root, "capacities"))
+    v = _t(spark, root, "volume_lines")
+    return scenarios.scenario_impact(lines.weekly_site_volume(v), _t(spark, root, "scenario_rules"),
+                                     _t(spark, root, "capacities"), lines.last_week(v))
 
 
 def tiered_capacity_assignment(spark, root):

@@ -1,14 +1,13 @@
 """One alert per site-week when its running volume first exceeds capacity.
 
 Lines are de-duplicated within a watermark, joined to the static capacity
-table (only sites with a positive capacity), and folded per (site, week) by
-``applyInPandasWithState`` keyed by site: the state holds, per week, the
-running volume and whether the alert was already raised, so a later crossing
-after a dip raises nothing. One call folds all of a site's new lines of a
-micro-batch, vectorized per week; within a week lines are applied in
-(loaded_at, line_id) order, and batches arrive in load order. The file sink
-with its checkpoint commits each batch's alerts exactly once, also across
-restarts.
+table (only sites with a positive capacity), and folded per site and week by
+``applyInPandasWithState``, so the lines of a large site spread over its weeks.
+The state holds the week's running volume and whether the alert was already
+raised, so a later crossing after a dip raises nothing. Within a week lines are
+applied in (loaded_at, line_id) order, and batches arrive in load order. The
+file sink with its checkpoint commits each batch's alerts exactly once, also
+across restarts.
 """
 
 from __future__ import annotations
@@ -30,57 +29,36 @@ from capacity_kb.streaming.runner import run_available_now
 
 ALERT_SCHEMA = ("site_id long, week_start date, alert_line_id long, alert_loaded_at timestamp, "
                 "running_volume long, capacity long")
-# Per site: the weeks seen so far with their running volume and whether they already alerted.
-# Per site: the weeks seen so far with their running volume and whether they already alerted, and the
-# first week still open (weeks before it were closed by the state horizon; NULL when none was closed).
-STATE_SCHEMA = "weeks array<date>, running array<long>, alerted array<boolean>, open_from date"
-_ALERT_COLUMNS = ["site_id", "week_start", "alert_line_id", "alert_loaded_at", "running_volume", "capacity"]
+STATE_SCHEMA = "running long, alerted boolean"
 
 
-def _open_from(state, previous, horizon_days):
-    """First week kept in state: weeks ending more than ``horizon_days`` before the watermark close."""
-    if horizon_days is None:
-        return previous
-    wm = state.getCurrentWatermarkMs()
-    if wm <= 0:
-        return previous
-    cutoff = (_dt.datetime.fromtimestamp(wm / 1000, _dt.UTC).date() - _dt.timedelta(days=7 + horizon_days))
-    return cutoff if previous is None or cutoff > previous else previous
+def _closes_at(week_start: _dt.date, horizon_days: int) -> int:
+    """When a week closes, in milliseconds: once the watermark is a day past its end and the horizon."""
+    day = _dt.datetime.combine(week_start, _dt.time(), _dt.UTC) + _dt.timedelta(days=8 + horizon_days)
+    return int(day.timestamp() * 1000)
 
 
-def _folder(horizon_days):
+def _folder(horizon_days: int | None):
     def fold(key, batches, state):
-        """Apply one site's new lines, all of its weeks at once (one call per site per batch)."""
-        (site_id,) = key
-        if state.exists:
-            weeks, running, alerted, open_from = state.get
-            known = {w: (int(r), bool(a)) for w, r, a in zip(weeks, running, alerted)}
-        else:
-            known, open_from = {}, None
-        open_from = _open_from(state, open_from, horizon_days)
-        rows = pd.concat(list(batches), ignore_index=True)
-        if open_from is not None:
-            known = {w: v for w, v in known.items() if w >= open_from}
-            rows = rows[rows["week_start"] >= open_from]
-        rows = rows.sort_values(["week_start", "loaded_at", "line_id"], kind="mergesort").reset_index(drop=True)
-        offset = rows["week_start"].map(lambda w: known.get(w, (0, False))[0]).to_numpy(dtype=np.int64)
-        done = rows["week_start"].map(lambda w: known.get(w, (0, False))[1]).to_numpy(dtype=bool)
-        totals = offset + rows.groupby("week_start", sort=False)["units"].cumsum().to_numpy(dtype=np.int64)
-        capacity = rows["capacity"].to_numpy(dtype=np.int64)
-        hit = (totals > capacity) & ~done
-        first = rows[hit].assign(running_volume=totals[hit]).groupby("week_start", sort=False).head(1)
-        for w, total in zip(rows["week_start"], totals):
-            known[w] = (int(total), known.get(w, (0, False))[1])
-        for w in first["week_start"]:
-            known[w] = (known[w][0], True)
-        ordered = sorted(known)
-        state.update((ordered, [known[w][0] for w in ordered], [known[w][1] for w in ordered], open_from))
-        if len(first):
-            yield pd.DataFrame({"site_id": first["site_id"].to_numpy(), "week_start": first["week_start"].to_numpy(),
-                                "alert_line_id": first["line_id"].to_numpy(),
-                                "alert_loaded_at": first["loaded_at"].to_numpy(),
-                                "running_volume": first["running_volume"].to_numpy(),
-                                "capacity": first["capacity"].to_numpy()})[_ALERT_COLUMNS]
+        """Apply the new lines of one site and week."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        site_id, week_start = key
+        if horizon_days is not None and state.getCurrentWatermarkMs() >= _closes_at(week_start, horizon_days):
+            return
+        running, alerted = state.get if state.exists else (0, False)
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["loaded_at", "line_id"], kind="mergesort")
+        totals = running + rows["units"].to_numpy(np.int64).cumsum()
+        over = np.flatnonzero(totals > rows["capacity"].to_numpy(np.int64))
+        state.update((int(totals[-1]), bool(alerted or len(over))))
+        if horizon_days is not None:
+            state.setTimeoutTimestamp(_closes_at(week_start, horizon_days))
+        if len(over) and not alerted:
+            first = rows.iloc[[over[0]]]
+            yield pd.DataFrame({"site_id": [site_id], "week_start": [week_start], "alert_line_id": first["line_id"].to_numpy(),
+                                "alert_loaded_at": first["loaded_at"].to_numpy(), "running_volume": totals[over[:1]],
+                                "capacity": first["capacity"].to_numpy()})
     return fold
 
 
@@ -105,9 +83,9 @@ def stream_overflow_alerts(spark: SparkSession, source: str, capacities: DataFra
              .dropDuplicatesWithinWatermark(["line_id"])
              .withColumn("week_start", monday_of("expected_on"))
              .join(cap, "site_id"))
-    alerts = (lines.groupBy("site_id")
-              .applyInPandasWithState(_folder(state_horizon_days), ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
+    timeout = GroupStateTimeout.NoTimeout if state_horizon_days is None else GroupStateTimeout.EventTimeTimeout
+    alerts = (lines.groupBy("site_id", "week_start")
+              .applyInPandasWithState(_folder(state_horizon_days), ALERT_SCHEMA, STATE_SCHEMA, "append", timeout))
     run_available_now(spark, alerts.writeStream.format("parquet").option("path", path)
                       .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.schema(ALERT_SCHEMA).parquet(path)
