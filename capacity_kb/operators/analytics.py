@@ -218,9 +218,10 @@ FROM s WHERE n >= 3 AND site_stddev > 0 AND abs((forecast - site_mean) / site_st
 def missing_site_weeks(volumes: DataFrame, sites: DataFrame) -> DataFrame:
     """Mondays without volume between a known site's first and last volume week."""
     known = volumes.join(sites.select("site_id"), "site_id", "left_semi")
-    span = known.groupBy("site_id").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    every = span.select("site_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    return every.join(known.select("site_id", "week_start"), ["site_id", "week_start"], "left_anti")
+    following = F.lead("week_start").over(Window.partitionBy("site_id").orderBy("week_start"))
+    gaps = known.select("site_id", "week_start", following.alias("following")).where("datediff(following, week_start) > 7")
+    missing = F.sequence(F.date_add("week_start", 7), F.date_sub("following", 7), F.expr("INTERVAL 7 DAYS"))
+    return gaps.select("site_id", F.explode(missing).alias("week_start"))
 
 
 MISSING_SITE_WEEKS_SQL = """

@@ -180,14 +180,15 @@ FROM late GROUP BY site_id, week_start
 
 
 def supplier_concentration(lines: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` suppliers by units per site and their share of the site total."""
-    c = clean_lines(lines, ["supplier_ref"])
-    totals = c.groupBy("site_id").agg(F.sum("units").alias("total"))
-    per_supplier = (c.where(F.col("supplier_ref").isNotNull())
-                    .groupBy("site_id", "supplier_ref").agg(F.sum("units").alias("units")))
-    w = Window.partitionBy("site_id").orderBy(F.desc("units"), F.asc("supplier_ref"))
-    ranked = per_supplier.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return (ranked.join(totals, "site_id")
+    """The ``top`` suppliers by units per site and their share of the site total.
+
+    Lines without a supplier count for the total alone; their sum takes the last rank.
+    """
+    per_supplier = clean_lines(lines, ["supplier_ref"]).groupBy("site_id", "supplier_ref").agg(F.sum("units").alias("units"))
+    site = Window.partitionBy("site_id")
+    order = site.orderBy(F.col("supplier_ref").isNull(), F.desc("units"), F.asc("supplier_ref"))
+    ranked = per_supplier.select("*", F.sum("units").over(site).alias("total"), F.row_number().over(order).alias("rank"))
+    return (ranked.where((F.col("rank") <= top) & F.col("supplier_ref").isNotNull())
             .select("site_id", F.col("rank").cast("int").alias("rank"), "supplier_ref", "units",
                     F.try_divide(F.col("units").cast("double"), F.col("total").cast("double")).alias("share")))
 

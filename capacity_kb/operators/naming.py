@@ -64,6 +64,36 @@ def retrieval_relevance(questions: DataFrame, hits: DataFrame, index: DataFrame)
     return rows.select("question_id", "sites", "hits", "site_hits", "available", ratio("site_hits", "hits").alias("precision"))
 
 
+def numbers_in(text: Column | str) -> Column:
+    """The numbers of a text, each once, without the commas between thousands."""
+    plain = F.regexp_replace(text, "(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[0-9]+(?:\.[0-9]+)*"), F.lit(0)))
+
+
+def answer_grounding(questions: DataFrame, answers: DataFrame, names: DataFrame) -> DataFrame:
+    """Numbers and sites that a stored answer (question_id, context, answer) states but neither its context nor its
+    question: (question_id, answer, unsupported_numbers, unsupported_sites, grounded).
+
+    ``names`` has the site names in a column ``name``, in the compared form. Without an answer the last three are NULL.
+    """
+    rows = questions.select("question_id", "question").join(answers.select("question_id", "context", "answer"), "question_id", "left")
+    texts = rows.select("question_id", F.inline(F.array(*[
+        F.struct(F.lit(source).alias("source"), F.col(source).alias("text")) for source in ("question", "context", "answer")])))
+    texts = texts.select(F.struct("question_id", "source").alias("of"), "text")
+    found = named_sites(texts, "of", "text", names).select("of.*", "sites")
+    stated = found.groupBy("question_id").agg(
+        F.flatten(F.collect_list(F.when(F.col("source") == "answer", F.col("sites")))).alias("stated"),
+        F.flatten(F.collect_list(F.when(F.col("source") != "answer", F.col("sites")))).alias("known"))
+    none = F.array().cast("array<string>")
+    sites = F.array_sort(F.array_except(F.coalesce("stated", none), F.coalesce("known", none)))
+    known = F.concat(*[F.coalesce(numbers_in(source), none) for source in ("question", "context")])
+    numbers = F.array_sort(F.array_except(numbers_in("answer"), known))
+    rows = rows.join(stated, "question_id", "left").select("question_id", "answer", numbers.alias("unsupported_numbers"),
+                                                           F.when(F.col("answer").isNotNull(), sites).alias("unsupported_sites"))
+    both = F.size("unsupported_numbers") + F.size("unsupported_sites")
+    return rows.withColumn("grounded", F.when(F.col("answer").isNotNull(), both == 0))
+
+
 def _relevance_sql() -> str:
     from capacity_kb.operators.search import QUESTION_TOP_K_SEARCH_SQL
     form = "trim(regexp_replace(lower({}), '\\s+', ' ', 'g'))"

@@ -426,9 +426,45 @@ def passage_index(spark, root):
 
 
 def text_question_answers(spark, root):
-    from capacity_kb.plans.text_index import TextIndex, sync_text_index
     from capacity_kb.plans.text_index import text_question_answers as answers
     work = fresh_dir(spark, "text-answers")
+    return answers(_text_index(spark, root, work), _t(spark, root, "questions"), f"{work}/answers")
+
+
+def _text_index(spark, root, work, *versions):
+    from capacity_kb.plans.text_index import TextIndex, sync_text_index
     index = TextIndex(spark, f"{work}/index")
-    sync_text_index(index, _snapshot(spark, root))
-    return answers(index, _t(spark, root, "questions"), f"{work}/answers")
+    for version in versions or (None,):
+        sync_text_index(index, _snapshot(spark, root, version))
+    return index
+
+
+def scoped_question_answers(spark, root):
+    from capacity_kb.plans.text_index import scoped_question_answers as answers
+    work = fresh_dir(spark, "scoped-answers")
+    return answers(_text_index(spark, root, work), _t(spark, root, "questions"), f"{work}/answers")
+
+
+def answers_refresh(spark, root):
+    from capacity_kb.plans.text_index import AnswerStore, text_prompts
+    from capacity_kb.plans.text_index import answers_refresh as refresh_answers
+    work = fresh_dir(spark, "answers-refresh")
+    last = _t(spark, root, "kb_changes").select(F.max("commit_version")).first()[0]
+    questions, store = _t(spark, root, "questions"), AnswerStore(spark, f"{work}/answers")
+    index = _text_index(spark, root, work, last - 1)
+    before = index.current_version()
+    store.bring_to(text_prompts(index, questions), rag.extractive_answer)
+    _text_index(spark, root, work, last)
+    return refresh_answers(index, store, questions, before, index.current_version())
+
+
+def answer_grounding(spark, root):
+    from capacity_kb.operators.naming import answer_grounding as grounding
+    from capacity_kb.operators.naming import compared
+    names = _index(spark, root).select(compared("warehouse").alias("name")).where("name != ''").distinct()
+    return grounding(_t(spark, root, "questions"), rag_answers(spark, root), names)
+
+
+def knowledge_base_summary(spark, root):
+    from capacity_kb.plans.summary import knowledge_base_summary as summary
+    return summary(_snapshot(spark, root), fresh_dir(spark, "summaries"))

@@ -7,7 +7,6 @@ joins them with those of the questions, so a question meets only documents that
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +14,13 @@ from pyspark.sql import types as T
 
 from capacity_kb.operators import rag
 from capacity_kb.operators.kb import DOC_COLUMNS, table_changes
-from capacity_kb.operators.search import DEFAULT_K, FILTER_KEYS, query_filter_columns, rank_candidates
+from capacity_kb.operators.naming import compared, named_sites
+from capacity_kb.operators.search import DEFAULT_K, query_filter_columns, rank_candidates
 from capacity_kb.operators.vectors import hashed_token_counts
 from capacity_kb.plans.answers import answer_pending
 from capacity_kb.plans.embedders import Embedder
 from capacity_kb.plans.index import VectorIndex, embed_texts
+from capacity_kb.session import fresh_dir, materialize
 
 TOKENS = T.ArrayType(T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("value", T.DoubleType())]))
 
@@ -80,18 +81,14 @@ def sync_text_index(index: TextIndex, snapshot: DataFrame, embedder: TokenCounts
     return index.read()
 
 
-def _passes(row: dict[str, Column]) -> Column:
-    """Whether a document's columns equal the filters that a question has."""
-    found = F.lit(True)
-    for name, value in row.items():
-        found = found & (F.col("f_" + name).isNull() | F.coalesce(value == F.col("f_" + name), F.lit(False)))
-    return found
-
-
-def search_text_index(index: TextIndex, questions: DataFrame, embedder: TokenCounts | Embedder | None = None) -> DataFrame:
+def search_text_index(index: TextIndex, questions: DataFrame, embedder: TokenCounts | Embedder | None = None,
+                      scopes: DataFrame | None = None, version: int | None = None) -> DataFrame:
     """The stored documents most similar to each question's text, with its own count and filters:
     (question_id, rank, id, score). Only the questions are embedded.
 
+    ``scopes`` restricts questions to documents of certain sites or weeks: a row (question_id, site, scope_week) for
+    each combination, NULL for any; questions without a row are left out. ``version`` reads an earlier index.
+
     Documents are spread by id, so all that a document shares with a question is added up where it lies, and each
     task passes on only its best. Questions that share a token with too few documents are filled up with
     documents of score 0, the smallest ids first.
@@ -100,37 +97,56 @@ def search_text_index(index: TextIndex, questions: DataFrame, embedder: TokenCou
     if not index.exists():
         raise ValueError(f"no index at {index.path}")
     index.ensure_meta(embedder.name, embedder.dim)
+    week = F.col("week").cast("string")
+    columns = {"doc_type": F.col("doc_type"), "warehouse": F.col("warehouse"), "week": week}
     k = F.coalesce(F.col("num_docs"), F.lit(DEFAULT_K)).cast("int")
-    wanted = (questions.select("question_id", k.alias("k"), *query_filter_columns(F.col("filters")))
-              .where((F.col("k") > 0) & ~F.col("f_unmatchable")).drop("f_unmatchable"))
-    asked = wanted.join(embedded_tokens(questions, "question_id", "question", embedder), "question_id")
-    docs = index.read().where("norm > 0").select("id", "tokens", F.col("norm").alias("doc_norm"), "doc_type", "warehouse",
-                                                 F.col("week").cast("string").alias("week"))
-    postings = docs.repartition("id").select("id", "doc_norm", *FILTER_KEYS, F.inline("tokens"))
-    terms = asked.drop("tokens").join(asked.select("question_id", F.inline("tokens")), "question_id").withColumnRenamed("value", "weight")
-    shared = postings.join(terms, "bucket").where(_passes({name: F.col(name) for name in FILTER_KEYS}))
-    dots = shared.groupBy("id", "question_id").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"), F.first("doc_norm").alias("doc_norm"),
-                                                   F.first("norm").alias("norm"), F.first("k").alias("k"))
-    hits = rank_candidates(dots.select("question_id", "id", (F.col("dot") / (F.col("doc_norm") * F.col("norm"))).alias("cosine"), "k"))
+    asked = (questions.select("question_id", k.alias("k"), *query_filter_columns(F.col("filters")))
+             .where((F.col("k") > 0) & ~F.col("f_unmatchable")).drop("f_unmatchable")
+             .join(embedded_tokens(questions, "question_id", "question", embedder), "question_id"))
+    if scopes is not None:
+        columns |= {"site": compared("warehouse"), "scope_week": week}
+        asked = asked.join(scopes.select("question_id", F.col("site").alias("f_site"), F.col("scope_week").cast("string").alias("f_scope_week")),
+                           "question_id")
+    asked = materialize(asked)  # questions are embedded once
+    filters = ["f_" + c for c in columns]
+    docs = index.read(version).where("norm > 0").select("id", "tokens", F.col("norm").alias("doc_norm"), *[v.alias(c) for c, v in columns.items()])
+    postings = docs.repartition("id").select("id", "doc_norm", *columns, F.inline("tokens"))
+    terms = asked.select("question_id", "k", "norm", *filters, F.inline("tokens")).withColumnRenamed("value", "weight")
+    passes = F.lit(True)
+    for c in columns:
+        passes = passes & (F.col("f_" + c).isNull() | F.coalesce(F.col(c) == F.col("f_" + c), F.lit(False)))
+    dots = postings.join(terms, "bucket").where(passes).groupBy("id", "question_id").agg(
+        F.sum(F.col("value") * F.col("weight")).alias("dot"), *[F.first(c).alias(c) for c in ("doc_norm", "norm", "k")])
+    hits = materialize(rank_candidates(dots.select("question_id", "id", (F.col("dot") / (F.col("doc_norm") * F.col("norm"))).alias("cosine"), "k")))
 
     counts = hits.groupBy("question_id").agg(F.count(F.lit(1)).alias("hits"))
-    short = asked.drop("tokens", "norm").join(counts, "question_id", "left").where("coalesce(hits, 0) < k")
+    short = asked.join(counts, "question_id", "left").where("coalesce(hits, 0) < k").select("question_id", "k", F.array(*filters).alias("key"))
     most = short.agg(F.max("k")).first()[0]
     if most is None:
         return hits
-    # A document passes filters on any of the columns or none. Of each combination of values that such questions ask for,
-    # the first documents are enough to skip hits.
-    short = short.select("question_id", "k", F.array(*["f_" + c for c in FILTER_KEYS]).alias("key"))
-    keys = F.array(*[F.array(*[F.col(c) if chosen else F.lit(None).cast("string") for c, chosen in zip(FILTER_KEYS, choice)])
-                     for choice in product((True, False), repeat=len(FILTER_KEYS))])
+    # A document passes filters on some of the columns, by its own values. Of each combination of values that such questions
+    # ask for, the first documents are enough to skip hits. There are at most 2 ** len(columns) choices of columns.
+    choices = short.select(F.transform("key", lambda x: x.isNotNull()).alias("choice")).distinct().collect()
+    keys = F.array(*[F.array(*[F.col(c) if used else F.lit(None).cast("string") for c, used in zip(columns, r.choice)]) for r in choices])
     keyed = docs.select("id", F.explode(F.array_distinct(keys)).alias("key")).join(short.select("key").distinct(), "key", "left_semi")
     place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
     first = keyed.withColumn("place", place).where(F.col("place") <= 2 * most)
     others = short.join(first, "key").join(hits, ["question_id", "id"], "left_anti")
-    scored = hits.join(wanted.select("question_id", "k"), "question_id").select("question_id", "id", F.col("score").alias("cosine"), "k")
+    scored = hits.join(asked.select("question_id", "k").distinct(), "question_id").select("question_id", "id", F.col("score").alias("cosine"), "k")
     return rank_candidates(scored.unionByName(others.select("question_id", "id", F.lit(0.0).alias("cosine"), "k")))
 
 
+def text_prompts(index: TextIndex, questions: DataFrame, embedder: TokenCounts | Embedder | None = None,
+                 scopes: DataFrame | None = None, version: int | None = None) -> DataFrame:
+    """Per question its hits in the stored index and the prompt around them: (question_id, hit_ids, system_message, user_message)."""
+    hits = search_text_index(index, questions, embedder, scopes, version)
+    hits = hits.join(index.read(version).select("id", "doc_type", "warehouse", "week", "text"), "id")
+    ids = hits.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("found"))
+    prompts = rag.prompts(questions, rag.ranked_context(questions, hits)).join(ids, "question_id", "left")
+    return prompts.select("question_id", F.coalesce(F.col("found.id"), F.array().cast("array<string>")).alias("hit_ids"),
+                          "system_message", "user_message")
+
+
 def text_question_answers(index: TextIndex, questions: DataFrame, path: str, complete: rag.Completion = rag.extractive_answer,
                           embedder: TokenCounts | Embedder | None = None, concurrency: int = 8) -> DataFrame:
     """Answer questions from their text alone, out of the stored index: (question_id, hit_ids, user_message, answer, error).
@@ -138,9 +154,69 @@ def text_question_answers(index: TextIndex, questions: DataFrame, path: str, com
     Every question has one row, also without text or hits. Answers are stored under ``path``, and a repeated run calls
     the model only for questions that have none there.
     """
-    hits = search_text_index(index, questions, embedder).join(index.read().select("id", "doc_type", "warehouse", "week", "text"), "id")
-    ids = hits.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("found"))
-    prompts = rag.prompts(questions, rag.ranked_context(questions, hits)).join(ids, "question_id", "left")
-    prompts = prompts.select("question_id", F.coalesce(F.col("found.id"), F.array().cast("array<string>")).alias("hit_ids"),
-                             "system_message", "user_message")
-    return answer_pending(prompts, complete, path, concurrency).drop("system_message")
+    return answer_pending(text_prompts(index, questions, embedder), complete, path, concurrency).drop("system_message")
+
+
+def named_weeks(question: Column | str) -> Column:
+    """Week numbers that a question names after the word "week", each once and in order."""
+    numbers = F.regexp_extract_all(question, F.lit(r"(?iU)(?<![\p{L}\p{N}])week\s+([0-9]+)(?![\p{L}\p{N}])"), F.lit(1))
+    weeks = F.filter(F.transform(numbers, lambda x: x.try_cast("int")), lambda x: x.between(1, 53))
+    return F.coalesce(F.array_sort(F.array_distinct(weeks)), F.array().cast("array<int>"))
+
+
+def scoped_question_answers(index: TextIndex, questions: DataFrame, path: str, complete: rag.Completion = rag.extractive_answer,
+                            concurrency: int = 8) -> DataFrame:
+    """Answer questions that name sites or weeks from the documents of just those:
+    (question_id, sites, weeks, hit_ids, user_message, answer, error).
+
+    Questions that name neither have no row. Answers are stored as by ``text_question_answers``.
+    """
+    names = index.read().select(compared("warehouse").alias("name")).where("name != ''")
+    named = questions.select("question_id", named_weeks("question").alias("weeks")).join(
+        named_sites(questions, "question_id", "question", names), "question_id", "left")
+    named = named.withColumn("sites", F.coalesce("sites", F.array().cast("array<string>"))).where("size(sites) + size(weeks) > 0")
+    # Each document lies in one combination of site and week at most.
+    scopes = named.select("question_id", "weeks", F.explode_outer("sites").alias("site")).select(
+        "question_id", "site", F.explode_outer("weeks").alias("scope_week"))
+    prompts = text_prompts(index, questions.join(named, "question_id", "left_semi"), scopes=scopes).join(named, "question_id")
+    answers = answer_pending(prompts, complete, path, concurrency)
+    return answers.select("question_id", "sites", "weeks", "hit_ids", "user_message", "answer", "error")
+
+
+class AnswerStore(VectorIndex):
+    """The current answer of every question, with the message that it answers."""
+
+    schema = T.StructType([T.StructField("question_id", T.LongType()), *[T.StructField(c, T.StringType()) for c in ("user_message", "answer", "error")]])
+    key = ("question_id",)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.read_all(version)
+
+    def bring_to(self, prompts: DataFrame, complete: rag.Completion, concurrency: int = 8) -> None:
+        """Answer the questions whose message is not the one that was answered; all other answers stay as they are.
+
+        New answers first go to a folder of their own, so a repeated write doesn't call the model again.
+        """
+        same = ["question_id", "user_message"]
+        pending = prompts.join(self.read().select(*same), same, "left_anti").select("question_id", "system_message", "user_message")
+        new = answer_pending(pending, complete, fresh_dir(self.spark, "new-answers"), concurrency).drop("system_message")
+        if not new.isEmpty():
+            self.write_version(self.read().join(new, "question_id", "left_anti").unionByName(new))
+
+
+def answers_refresh(index: TextIndex, store: AnswerStore, questions: DataFrame, from_version: int, to_version: int,
+                    complete: rag.Completion = rag.extractive_answer) -> DataFrame:
+    """After a change of the index, answer again only the questions whose message changed:
+    (question_id, old_hit_ids, new_hit_ids, user_message, answer, error).
+
+    ``store`` holds the answers to the messages of ``from_version``, and afterwards those of ``to_version``.
+    """
+    folder = fresh_dir(index.spark, "prompts")
+    for name, version in (("old", from_version), ("new", to_version)):
+        text_prompts(index, questions, version=version).write.parquet(f"{folder}/{name}")
+    old, new = (index.spark.read.parquet(f"{folder}/{name}") for name in ("old", "new"))
+    store.bring_to(new, complete)
+    changed = new.withColumnRenamed("hit_ids", "new_hit_ids").join(
+        old.select("question_id", F.col("hit_ids").alias("old_hit_ids"), F.col("user_message").alias("old_message")), "question_id")
+    return (changed.where("user_message != old_message").join(store.read().drop("user_message"), "question_id")
+            .select("question_id", "old_hit_ids", "new_hit_ids", "user_message", "answer", "error"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capacity_kb.operators import kb, naming, search
-from capacity_kb.plans import jobs, passages, publish, text_index, upsert
+from capacity_kb.plans import jobs, passages, publish, summary, text_index, upsert
 from capacity_kb.plans.embedders import HashingEmbedder
 from capacity_kb.plans.index import IndexMismatch
 from capacity_kb.sources import read_table
@@ -148,3 +148,73 @@ def test_upsert_rewrites_only_weeks_whose_documents_change(spark, tmp_path):
     assert {(r.id, r.text) for r in last.collect()} == {(r.id, r.text) for r in changes.collect()}
     upsert.knowledge_base_upsert(spark, *tables, path)
     assert files() == after and sorted(os.listdir(f"{path}/knowledge_base_changes")) == feed
+
+
+def knowledge_base(spark, docs):
+    """Documents from (id, week, site, text)."""
+    return spark.createDataFrame([(i, w, dt.date(2024, 1, 1) + dt.timedelta(days=7 * w), s, "warehouse" if s else "network_summary", t)
+                                  for i, w, s, t in docs], "id string, week int, week_start date, warehouse string, doc_type string, text string")
+
+
+def test_questions_that_name_sites_or_weeks_see_only_those(spark, tmp_path):
+    docs = [("a", 1, " Lund ", "overflow overflow"), ("b", 2, "Lund", "room"), ("c", 1, "Lund II", "overflow"), ("d", 2, None, "overflow"), ("e", 2, "Oslo", "x")]
+    index = text_index.TextIndex(spark, f"{tmp_path}/index")
+    text_index.sync_text_index(index, knowledge_base(spark, docs))
+    asked = [(1, "overflow at LUND?", None, None), (2, "overflow in Week  2", 5, None), (3, "overflow at lund ii or Oslo, week 1 or week 2", 5, None),
+             (4, "overflow?", 5, None), (5, "midweek 2, week 54, week 2nd", 5, None), (6, "overflow at Lund, week 07 week 7", 5, None),
+             (7, "week 2: room", 5, {"doc_type": "warehouse"}), (8, None, 5, None)]
+    questions = spark.createDataFrame([(*q, None, None) for q in asked], SCHEMAS["questions"])
+    got = {r.question_id: (r.sites, r.weeks, r.hit_ids) for r in text_index.scoped_question_answers(index, questions, f"{tmp_path}/answers").collect()}
+    assert got == {1: (["lund"], [], ["a", "b"]), 2: ([], [2], ["d", "b", "e"]), 3: (["lund ii", "oslo"], [1, 2], ["c", "e"]),
+                   6: (["lund"], [7], []), 7: ([], [2], ["b", "e"])}
+
+
+def test_only_answers_whose_context_changed_are_renewed(spark, tmp_path):
+    docs = [("a", 1, "Lund", "overflow"), ("b", 1, "Oslo", "room"), ("c", 1, "Rome", "closed")]
+    index, store = text_index.TextIndex(spark, f"{tmp_path}/index"), text_index.AnswerStore(spark, f"{tmp_path}/answers")
+    questions = spark.createDataFrame([(i, q, 1, None, None, None) for i, q in enumerate(["overflow", "room", "closed", None])], SCHEMAS["questions"])
+    text_index.sync_text_index(index, knowledge_base(spark, docs))
+    store.bring_to(text_index.text_prompts(index, questions), lambda system, user: "old")
+    docs[1] = ("b", 1, "Oslo", "room for 5")
+    docs[2] = ("f", 1, "Rome", "closed")
+    text_index.sync_text_index(index, knowledge_base(spark, docs))
+
+    def model(system, user):  # made up: fails on one question
+        return {"room": "new"}[user.split("QUESTION: ")[1].split("\n")[0]]
+
+    out = text_index.answers_refresh(index, store, questions, 1, 2, model)
+    assert {(r.question_id, *r.old_hit_ids, *r.new_hit_ids, r.answer) for r in out.collect()} == {(1, "b", "b", "new")}
+    assert {r.question_id: r.answer for r in store.read().collect()} == {0: "old", 1: "new", 2: "old", 3: "old"}
+    assert text_index.answers_refresh(index, store, questions, 2, 2, model).count() == 0 and store.current_version() == 2
+
+
+def test_answers_state_only_what_their_sources_do(spark):
+    rows = [(1, "Lund in week 3?", "Lund II has 84,000 units, 1,2 and 3.5.", "Lund II and Lund: 84000, 2 and 3.5 in week 3"),
+            (2, None, "Lund", "Oslo got 1,234,567 of 12,34 and 7"), (3, "7", "x", None), (4, "no 5", "", "")]
+    questions = spark.createDataFrame([(i, q) for i, q, _, _ in rows], "question_id long, question string")
+    answers = spark.createDataFrame([(i, c, a) for i, _, c, a in rows], "question_id long, context string, answer string")
+    names = spark.createDataFrame([("lund",), ("lund ii",), ("oslo",)], "name string")
+    got = {r.question_id: tuple(r)[2:] for r in naming.answer_grounding(questions, answers, names).collect()}
+    assert got == {1: ([], [], True), 2: (["12", "1234567", "34", "7"], ["oslo"], False), 3: (None, None, None), 4: ([], [], True)}
+
+
+def test_summaries_of_summaries_cover_all_documents(spark, tmp_path):
+    docs = knowledge_base(spark, [(f"{i:02d}", i // 4, "A", f"<{i}>") for i in range(11)])
+    calls = str(tmp_path / "calls")
+    os.mkdir(calls)
+
+    def model(system, user):  # made up: repeats the documents, and fails on one group
+        open(f"{calls}/{os.urandom(8).hex()}", "w").close()
+        text = user.split("CONTEXT:\n")[1].replace("\n\n---\n\n", "")
+        if text.startswith("<3>"):
+            raise RuntimeError("too long")
+        return text
+
+    for _ in range(2):
+        out = summary.knowledge_base_summary(docs.repartition(3), f"{tmp_path}/out", model, group_size=3)
+    got = {(r.level, r.position): (r.inputs, r.documents, r.summary) for r in out.collect()}
+    assert got == {(1, 1): (3, 3, "<0><1><2>"), (1, 2): (3, 3, None), (1, 3): (3, 3, "<6><7><8>"), (1, 4): (2, 2, "<9><10>"),
+                   (2, 1): (3, 9, "<0><1><2><6><7><8>"), (2, 2): (1, 2, "<9><10>"), (3, 1): (2, 11, "<0><1><2><6><7><8><9><10>")}
+    assert len(os.listdir(calls)) == 7 and out.where("error IS NOT NULL").count() == 1
+    assert summary.knowledge_base_summary(docs.limit(0), f"{tmp_path}/none", model).count() == 0
+    assert summary.knowledge_base_summary(docs.limit(1), f"{tmp_path}/one", model).count() == 1
