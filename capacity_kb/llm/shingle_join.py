@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 #: Shingles that are compared for repeats at once when frequent ones are sought.
-COUNT_CHUNK = 1 << 22
+COUNT_CHUNK = 1 << 21
 #: Frequent shingles that are ordered by their count; all others come before them. Bounds what tasks are sent.
 FREQUENT = 1 << 19
 
