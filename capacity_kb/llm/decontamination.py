@@ -24,11 +24,12 @@ from capacity_kb.sources import read_table
 MAX_EDITS = 0.2
 
 #: By the least length of an item: the length of its runs, the step from one run of a document to the next, and the share
-#: of the item's length, less a number, that must agree. Of items with random edits of the full 20%, at least 99.5% have so
-#: many whole runs.
-RUNS = {24: (4, 1, 1 / 4, 2), 48: (5, 1, 1 / 6, 2), 80: (6, 2, 1 / 24, -1), 160: (6, 4, 1 / 50, -2)}
-#: Shorter items are found by their first characters and must occur unchanged.
-FIRST_RUN = 4
+#: of the item's length, less a number, that must agree. Up to 23 characters, edits can't leave fewer whole runs; of longer
+#: items with random edits of the full 20%, at least 99.5% have so many. Items too short for any edit are one run.
+RUNS = {5: (2, 1, 3 / 5, 1), 10: (3, 1, 2 / 5, 2), 24: (4, 1, 1 / 4, 2), 48: (5, 1, 1 / 6, 2), 80: (6, 2, 1 / 24, -1),
+        160: (6, 4, 1 / 50, -2)}
+#: Items below this length also occur within other words by chance, so only whole words count.
+WHOLE_WORDS = 24
 
 #: Items searched for in one pass over the documents; bounds what tasks are sent.
 ITEMS_PER_PASS = 20_000
@@ -116,10 +117,21 @@ def passages(item: str, text: str, most: int) -> list[tuple[int, int, int]]:
     return [(d, end - prefix_distance(item[::-1], text[max(end - len(item) - d, 0):end][::-1])[1], end) for d, end in ends]
 
 
-def occurrences(item: str, text: str) -> list[tuple[int, int, int]]:
-    """(0, start, end) of the places where a text has an item as whole words."""
-    before, after = ("" if _UNSPACED.match(c) else edge for c, edge in ((item[0], r"(?<!\S)"), (item[-1], r"(?!\S)")))
-    return [(0, *m.span()) for m in re.finditer(before + re.escape(item) + after, text)]
+def word_passages(item: str, text: str, most: int) -> list[tuple[int, int, int]]:
+    """Like ``passages``, but only those that begin and end between words."""
+    edges = {i for i in range(len(text) + 1) if i in (0, len(text)) or any(c == " " or _UNSPACED.match(c) for c in text[i - 1:i + 1])}
+    found: list[tuple[int, int, int]] = []
+    for start in sorted(edges):
+        if text[start:start + 1] == " ":
+            continue
+        for end, distance in enumerate(distances(item, text[start:start + len(item) + most]), start + 1):
+            if distance > most or end not in edges or text[end - 1] == " ":
+                continue
+            if not found or start >= found[-1][2]:
+                found.append((distance, start, end))
+            elif distance < found[-1][0]:
+                found[-1] = distance, start, end
+    return found
 
 
 class BenchmarkIndex:
@@ -131,12 +143,12 @@ class BenchmarkIndex:
         texts = [(i, _text(codes[a:b]).strip()) for (i, _), a, b in zip(items, rows, rows[1:])]
         self.ids, self.texts = [i for i, t in texts if t], [t for _, t in texts if t]
         self.lengths = np.array([len(t) for t in self.texts], np.int64)
-        self.most = np.where(self.lengths < min(RUNS), 0, (max_edits * self.lengths).astype(np.int64))
+        self.most = (max_edits * self.lengths).astype(np.int64)
         self.spread = np.where(self.most > 0, self.most // 2 + 2, 0)
         self.least = np.ones(len(self.texts), np.int64)
         runs: dict[tuple[int, int], list] = {}
         for item, text in enumerate(self.texts):
-            size, step, n = min(len(text), FIRST_RUN), 1, 1
+            size, step, n = len(text), 1, 1
             for length, (run, apart, share, less) in RUNS.items():
                 if len(text) >= length:
                     size, step, n, self.least[item] = run, apart, len(text) - run + 1, int(share * len(text)) - less
@@ -194,8 +206,8 @@ class BenchmarkIndex:
             while row < len(rows) - 1 and rows[row] < high:
                 a, b = max(low, int(rows[row])), min(high, int(rows[row + 1]))
                 window = _text(codes[a:b])
-                if len(text) < min(RUNS):
-                    found = occurrences(text, window)
+                if len(text) < WHOLE_WORDS:
+                    found = word_passages(text, window, most)
                 else:
                     found = passages(text, window, most) if self._alike(item, codes[a:b]) else []
                 for distance, start, end in found:
@@ -237,8 +249,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
     """Passages of documents (doc_id, text) that nearly equal an item (item_id, text) of a benchmark.
 
     Letter case, white space and punctuation don't count. Returns (doc_id, item_id, start, end, distance): the passage in
-    code points and its edits. Each occurrence is a row. Items of fewer than 24 characters must occur unchanged, as
-    whole words. Texts without letters and digits match nothing. Documents without an id are searched too. A benchmark beyond ITEMS_PER_PASS items takes
+    code points and its edits. Each occurrence is a row. Items of fewer than 24 characters must occur as whole words.
+    Texts without letters and digits match nothing. Documents without an id are searched too. A benchmark beyond ITEMS_PER_PASS items takes
     several passes.
     """
     spark = docs.sparkSession
