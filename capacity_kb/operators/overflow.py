@@ -19,7 +19,7 @@ def overflow_relief_plan(facts: DataFrame, sites: DataFrame) -> DataFrame:
 
     Givers queue by excess and takers by room, the largest first. Both queues are laid along one line of units, so
     each site holds a stretch of it; every stretch between two neighbouring ends then has one giver and one taker. That
-    takes one sort per week and country instead of comparing every giver with every taker. Excess beyond all room has
+    takes a few sorts per week and country instead of comparing every giver with every taker. Excess beyond all room has
     a NULL taker.
     """
     u = F.col("utilization")
@@ -31,10 +31,12 @@ def overflow_relief_plan(facts: DataFrame, sites: DataFrame) -> DataFrame:
     ends = queued.select("week_start", "country", F.sum("amount").over(queue.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
                          F.when(F.col("role") == "from", F.col("site_id")).alias("giver"),
                          F.when(F.col("role") == "to", F.col("site_id")).alias("taker"))
-    line = Window.partitionBy("week_start", "country").orderBy("end")
-    onward = line.rowsBetween(0, Window.unboundedFollowing)
-    return ends.select("week_start", F.first("giver", ignorenulls=True).over(onward).alias("from_site_id"),
-                       F.first("taker", ignorenulls=True).over(onward).alias("to_site_id"),
+    stretch = Window.partitionBy("week_start", "country")
+    line = stretch.orderBy("end", "giver")
+    onward = stretch.orderBy(F.desc("end"), F.desc("giver"))  # from the far end, each row needs only the row before
+    onward = onward.rowsBetween(Window.unboundedPreceding, 0)
+    return ends.select("week_start", F.last("giver", ignorenulls=True).over(onward).alias("from_site_id"),
+                       F.last("taker", ignorenulls=True).over(onward).alias("to_site_id"),
                        (F.col("end") - F.coalesce(F.lag("end").over(line), F.lit(0))).alias("units")).where(
                            "units > 0 AND from_site_id IS NOT NULL")
 
@@ -104,7 +106,8 @@ def overflow_backlog(facts: DataFrame) -> DataFrame:
     pass over a site's weeks gives it without going from week to week. Weeks without a fact bring nothing.
     """
     site = Window.partitionBy("site_id").orderBy("week_start")
-    so_far, later = site.rowsBetween(Window.unboundedPreceding, 0), site.rowsBetween(1, Window.unboundedFollowing)
+    so_far = site.rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("site_id").orderBy(F.desc("week_start")).rowsBetween(Window.unboundedPreceding, -1)
     following = F.coalesce(F.date_sub(F.lead("week_start").over(site), 7), F.col("week_start"))
     weeks = facts.where("capacity > 0").withColumn("following", following)
     weeks = weeks.select("site_id", "forecast", "capacity", F.col("week_start").alias("fact_week"), F.explode(
