@@ -14,7 +14,7 @@ from capacity_kb.operators import (analytics, documents, facts, kb, lines, outlo
                                    vectors)
 from capacity_kb.plans import index as vindex
 from capacity_kb.plans.embedders import HashingEmbedder
-from capacity_kb.session import fresh_dir
+from capacity_kb.session import fresh_dir, materialize
 from capacity_kb.sources import read_table
 
 # Date the planning spine is anchored to when a job runs without one.
@@ -182,11 +182,14 @@ def seasonal_profile_fit(spark, root):
     return planning.seasonal_profile_fit(_facts(spark, root)).drop("capacity")
 
 
-def forecast_next_weeks(spark, root):
-    f = _facts(spark, root)
+def _projection(f):
     return planning.forecast_next_weeks(planning.seasonal_profile_fit(f), f)
 
 
+def forecast_next_weeks(spark, root):
+    return _projection(materialize(_facts(spark, root)))
+
+
 def overflow_relief_plan(spark, root):
     return overflow.overflow_relief_plan(_facts(spark, root), _t(spark, root, "sites"))
 
@@ -208,8 +211,8 @@ def forecast_backtest(spark, root):
 
 
 def overflow_risk_next_weeks(spark, root):
-    f = _facts(spark, root)
-    return outlook.overflow_risk_next_weeks(forecast_next_weeks(spark, root), f)
+    f = materialize(_facts(spark, root))
+    return outlook.overflow_risk_next_weeks(_projection(f), f)
 
 
 # ---- documents and knowledge base
@@ -385,14 +388,12 @@ def approximate_top_k_search(spark, root):
 
 
 def capacity_gap_next_weeks(spark, root):
-    f = _facts(spark, root)
-    return planning.capacity_gap_next_weeks(planning.forecast_next_weeks(planning.seasonal_profile_fit(f), f))
+    return planning.capacity_gap_next_weeks(forecast_next_weeks(spark, root))
 
 
 def index_recall_report(spark, root):
     from capacity_kb.operators.clusters import approximate_top_k_search as approx
     from capacity_kb.operators.clusters import index_recall_report as report
-    from capacity_kb.session import materialize
     q, idx = _t(spark, root, "questions"), materialize(_index(spark, root))
     return report(search.question_top_k_search(q, idx, VECTOR_DIM), approx(q, idx, VECTOR_DIM))
 

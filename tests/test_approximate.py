@@ -57,6 +57,12 @@ def test_approximate_search_recall_and_exact_scores(spark):
     assert set(approx.question_id) <= set(exact.question_id)
 
 
+def test_approximate_search_of_an_empty_index_finds_nothing(spark):
+    root = data_dir("sf0.001")
+    q, idx = read_table(spark, root, "questions"), jobs._index(spark, root)
+    assert clusters.approximate_top_k_search(q, idx.limit(0)).isEmpty()
+
+
 def test_recall_report_counts(spark):
     root = data_dir("sf0.01")
     q, idx = read_table(spark, root, "questions"), jobs._index(spark, root)
