@@ -41,6 +41,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         last = min(max(last, first + 1), batch.num_rows)
         yield batch.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()  # or a worker keeps hundreds of MB between batches and tasks
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
