@@ -1,21 +1,21 @@
 """Search documents by the tokens that they share with a question, and answer from what is found.
 
-The index stores each document's token counts beside its text. A search turns them into postings by token bucket and
-joins them with those of the questions, so a question meets only documents that share a token with it.
+The index stores each document's token counts beside its text. A search compares blocks of them with blocks of
+questions, so its memory and disk don't grow with the number of tokens that questions and documents share.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capacity_kb.operators import rag
 from capacity_kb.operators.kb import DOC_COLUMNS, table_changes
 from capacity_kb.operators.naming import compared, named_sites
-from capacity_kb.operators.search import DEFAULT_K, query_filter_columns, rank_candidates
+from capacity_kb.operators.search import DEFAULT_K, knn_candidates, query_filter_columns, rank_candidates
 from capacity_kb.operators.vectors import hashed_token_counts
 from capacity_kb.plans.answers import answer_pending
 from capacity_kb.plans.embedders import Embedder
@@ -89,9 +89,7 @@ def search_text_index(index: TextIndex, questions: DataFrame, embedder: TokenCou
     ``scopes`` restricts questions to documents of certain sites or weeks: a row (question_id, site, scope_week) for
     each combination, NULL for any; questions without a row are left out. ``version`` reads an earlier index.
 
-    Documents are spread by id, so all that a document shares with a question is added up where it lies, and each
-    task passes on only its best. Questions that share a token with too few documents are filled up with
-    documents of score 0, the smallest ids first.
+    Questions that share a token with too few documents are filled up with documents of score 0, the smallest ids first.
     """
     embedder = embedder or TokenCounts()
     if not index.exists():
@@ -108,32 +106,10 @@ def search_text_index(index: TextIndex, questions: DataFrame, embedder: TokenCou
         asked = asked.join(scopes.select("question_id", F.col("site").alias("f_site"), F.col("scope_week").cast("string").alias("f_scope_week")),
                            "question_id")
     asked = materialize(asked)  # questions are embedded once
-    filters = ["f_" + c for c in columns]
-    docs = index.read(version).where("norm > 0").select("id", "tokens", F.col("norm").alias("doc_norm"), *[v.alias(c) for c, v in columns.items()])
-    postings = docs.repartition("id").select("id", "doc_norm", *columns, F.inline("tokens"))
-    terms = asked.select("question_id", "k", "norm", *filters, F.inline("tokens")).withColumnRenamed("value", "weight")
-    passes = F.lit(True)
-    for c in columns:
-        passes = passes & (F.col("f_" + c).isNull() | F.coalesce(F.col(c) == F.col("f_" + c), F.lit(False)))
-    dots = postings.join(terms, "bucket").where(passes).groupBy("id", "question_id").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("dot"), *[F.first(c).alias(c) for c in ("doc_norm", "norm", "k")])
-    hits = materialize(rank_candidates(dots.select("question_id", "id", (F.col("dot") / (F.col("doc_norm") * F.col("norm"))).alias("cosine"), "k")))
-
-    counts = hits.groupBy("question_id").agg(F.count(F.lit(1)).alias("hits"))
-    short = asked.join(counts, "question_id", "left").where("coalesce(hits, 0) < k").select("question_id", "k", F.array(*filters).alias("key"))
-    most = short.agg(F.max("k")).first()[0]
-    if most is None:
-        return hits
-    # A document passes filters on some of the columns, by its own values. Of each combination of values that such questions
-    # ask for, the first documents are enough to skip hits. There are at most 2 ** len(columns) choices of columns.
-    choices = short.select(F.transform("key", lambda x: x.isNotNull()).alias("choice")).distinct().collect()
-    keys = F.array(*[F.array(*[F.col(c) if used else F.lit(None).cast("string") for c, used in zip(columns, r.choice)]) for r in choices])
-    keyed = docs.select("id", F.explode(F.array_distinct(keys)).alias("key")).join(short.select("key").distinct(), "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-    first = keyed.withColumn("place", place).where(F.col("place") <= 2 * most)
-    others = short.join(first, "key").join(hits, ["question_id", "id"], "left_anti")
-    scored = hits.join(asked.select("question_id", "k").distinct(), "question_id").select("question_id", "id", F.col("score").alias("cosine"), "k")
-    return rank_candidates(scored.unionByName(others.select("question_id", "id", F.lit(0.0).alias("cosine"), "k")))
+    docs = index.read(version).where("norm > 0").select("id", F.col("tokens.bucket").alias("vec_idx"), F.col("tokens.value").alias("vec_val"),
+                                                        *[v.alias(c) for c, v in columns.items()])
+    asked = asked.withColumns({"qvec_idx": F.col("tokens.bucket"), "qvec_val": F.col("tokens.value")}).drop("tokens", "norm")
+    return materialize(rank_candidates(knn_candidates(docs, asked, sparse_dim=embedder.dim, filters=tuple(columns))))
 
 
 def text_prompts(index: TextIndex, questions: DataFrame, embedder: TokenCounts | Embedder | None = None,

@@ -32,6 +32,23 @@ def test_shared_tokens_find_what_the_exact_search_finds(spark, tmp_path, scale):
     assert got.where("question_id = -1").count() == 7
 
 
+def test_a_text_search_passes_on_only_the_best_documents(spark, tmp_path, monkeypatch):
+    # Made-up documents that all share tokens with all questions, some of them with equal texts.
+    docs = [(f"d{i:03d}", i % 4, dt.date(2024, 1, 1), f"W{i % 3}", "warehouse", "week load " + "x " * (i % 50)) for i in range(300)]
+    snapshot = spark.createDataFrame(docs, "id string, week int, week_start date, warehouse string, doc_type string, text string")
+    asked = [(1, "load of the week", 3, None), (2, "week x x", 4, {"week": "1"}), (3, "load", 2, {"warehouse": "W2", "week": "3"})]
+    questions = spark.createDataFrame(asked, "question_id long, question string, num_docs int, filters map<string,string>")
+    wanted = search.hashed_text_search(questions, snapshot).collect()
+    index = text_index.TextIndex(spark, f"{tmp_path}/index")
+    text_index.sync_text_index(index, snapshot)
+    ranked = []
+    monkeypatch.setattr(text_index, "rank_candidates", lambda x: ranked.append(x.count()) or search.rank_candidates(x))
+    got = text_index.search_text_index(index, questions)
+    assert sorted(got.select("question_id", "rank", "id", "score").collect()) == sorted(wanted)
+    assert [r.id for r in sorted(wanted) if r.question_id == 1] == ["d000", "d050", "d100"]
+    assert ranked == [3 + 4 + 2]
+
+
 def test_answers_come_from_the_stored_index_once_each(spark, tmp_path):
     docs = [("a", "overflow at Lund"), ("b", "room at Malmö"), ("c", None)]
     snapshot = spark.createDataFrame([(i, 1, dt.date(2024, 1, 1), "W", "warehouse", t) for i, t in docs],
