@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from capacity_kb.functions.calendar import monday_of
 from capacity_kb.operators.lines import is_valid_line
-from capacity_kb.plans import storage
 from capacity_kb.sources.tables import stream_table
-from capacity_kb.streaming.runner import run_available_now
+from capacity_kb.streaming.runner import complete_batches, run_available_now
 
 
 INCREMENTS = "site_id long, week_start date, forecast long, lines long, last_loaded_at timestamp, dropped_lines long"
@@ -60,17 +59,8 @@ def stream_weekly_volume(spark: SparkSession, source: str, path: str, checkpoint
     return current_weekly_volume(spark, path)
 
 
-def _complete_increments(spark: SparkSession, path: str) -> list[str]:
-    """Of each batch the last folder that was written to its end."""
-    last = {}
-    for name in storage.list_names(spark, f"{path}/increments"):
-        if storage.exists(spark, f"{path}/increments/{name}/_SUCCESS"):
-            last[name.partition("-")[0]] = f"{path}/increments/{name}"
-    return list(last.values())
-
-
 def current_weekly_volume(spark: SparkSession, path: str) -> DataFrame:
-    inc = spark.read.schema(INCREMENTS).parquet(*_complete_increments(spark, path))
+    inc = spark.read.schema(INCREMENTS).parquet(*complete_batches(spark, f"{path}/increments"))
     return (inc.groupBy("site_id", "week_start")
             .agg(F.sum("forecast").cast("long").alias("forecast"), F.sum("lines").cast("long").alias("lines"),
                  F.max("last_loaded_at").alias("last_loaded_at"),

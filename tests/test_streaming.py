@@ -1,16 +1,19 @@
 """Streams restarted half-way over arriving files end where one pass over all rows ends."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 import time
 
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from capacity_kb.operators import kb
 from capacity_kb.plans.embedders import HashingEmbedder
 from capacity_kb.plans.index import VectorIndex, apply_change_batch, change_feed_lag, sync_to_snapshot
 from capacity_kb.sources import read_table
+from capacity_kb.sources.tables import SCHEMAS
 from capacity_kb.streaming.index_sync import sync_index_from_changes
 from capacity_kb.streaming.overflow_alerts import STREAMING_OVERFLOW_ALERTS_SQL, stream_overflow_alerts
 from capacity_kb.streaming.weekly_volume import stream_weekly_volume, streaming_weekly_volume_sql
@@ -152,3 +155,16 @@ def test_overflow_alerts_with_state_horizon_alert_once(spark):
                                      max_files_per_trigger=1, state_horizon_days=14).collect()
     short = [(r.site_id, r.week_start) for r in bounded]
     assert len(short) == len(set(short)) and set(short) <= set(keys)
+
+
+def test_overflow_alerts_need_no_python_worker_per_site_and_week(spark, tmp_path, monkeypatch):
+    # Made-up lines: the second file takes week 1 of site 1 over its capacity again after a dip, and site 2 for the first time.
+    day, loaded = dt.date(2026, 1, 7), dt.datetime(2026, 1, 1)
+    files = [[(1, 1, 60), (2, 1, 50), (3, 1, -80), (4, 2, 90)], [(5, 1, 90), (2, 1, 50), (6, 2, 11), (7, 2, 5), (8, 3, 999)]]
+    for i, rows in enumerate(files):
+        lines = [(n, site, day, units, None, None, loaded + dt.timedelta(hours=n), "b", None) for n, site, units in rows]
+        spark.createDataFrame(lines, SCHEMAS["volume_lines"]).coalesce(1).write.parquet(f"{tmp_path}/feed/part{i}")
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    caps = spark.createDataFrame([(1, 100, loaded), (2, 100, loaded), (3, None, loaded)], SCHEMAS["capacities"])
+    out = stream_overflow_alerts(spark, f"{tmp_path}/feed/part*", caps, f"{tmp_path}/out", f"{tmp_path}/ckpt", max_files_per_trigger=1)
+    assert sorted((r.site_id, r.alert_line_id, r.running_volume, r.capacity) for r in out.collect()) == [(1, 2, 110, 100), (2, 6, 101, 100)]
