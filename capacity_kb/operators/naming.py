@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capacity_kb.functions.classify import ratio
 from capacity_kb.session import ship_package
@@ -27,6 +28,26 @@ def bounded_parts(text: str, longest: int) -> list[dict]:
     return [{"start": i, "end": j, "name": text[i:j]} for i in starts for j in range(i + 1, min(i + longest, len(text)) + 1) if j in ends]
 
 
+def _parts_of(longest: int, together: int = 20000):
+    """A ``mapInArrow`` function from (key, text) to the parts of the texts, passed on some at a time, since they are many times as long."""
+    def batch_of(keys: pa.Array, rows: list[int], parts: list[dict]) -> pa.RecordBatch:
+        columns = [pa.array([x[c] for x in parts], kind) for c, kind in (("start", pa.int32()), ("end", pa.int32()), ("name", pa.string()))]
+        return pa.RecordBatch.from_arrays([keys.take(pa.array(rows, pa.int64())), *columns], ["key", "start", "end", "name"])
+
+    def run(batches):
+        for batch in batches:
+            rows, parts = [], []
+            for row, text in enumerate(batch.column(1)):
+                new = bounded_parts(text.as_py(), longest)
+                rows += [row] * len(new)
+                parts += new
+                if len(parts) >= together:
+                    yield batch_of(batch.column(0), rows, parts)
+                    rows, parts = [], []
+            yield batch_of(batch.column(0), rows, parts)
+    return run
+
+
 def named_sites(texts: DataFrame, key: str, text: str, names: DataFrame) -> DataFrame:
     """The sites that texts name, in order of code points: (key, sites). Texts that name none have no row.
 
@@ -36,11 +57,9 @@ def named_sites(texts: DataFrame, key: str, text: str, names: DataFrame) -> Data
     ship_package(texts.sparkSession)
     longest = names.agg(F.max(F.length("name"))).first()[0] or 0
 
-    @F.pandas_udf("array<struct<start:int,end:int,name:string>>")
-    def parts(column: pd.Series) -> pd.Series:
-        return column.map(lambda x: bounded_parts(x, longest) if x else [])
-
-    found = texts.select(key, F.inline(parts(compared(text)))).join(names.select("name").distinct(), "name")
+    schema = T.StructType([texts.select(key).schema[0], *[T.StructField(c, T.IntegerType()) for c in ("start", "end")], T.StructField("name", T.StringType())])
+    found = texts.select(key, compared(text).alias("text")).where("text != ''").mapInArrow(_parts_of(longest), schema)
+    found = found.join(names.select("name").distinct(), "name")
     spans = found.groupBy(key).agg(F.collect_list(F.struct("start", "end", "name")).alias("spans"))
 
     def inside(x: Column) -> Column:

@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,3 +236,13 @@ def test_summaries_of_summaries_cover_all_documents(spark, tmp_path):
     assert len(os.listdir(calls)) == 7 and out.where("error IS NOT NULL").count() == 1
     assert summary.knowledge_base_summary(docs.limit(0), f"{tmp_path}/none", model).count() == 0
     assert summary.knowledge_base_summary(docs.limit(1), f"{tmp_path}/one", model).count() == 1
+
+
+def test_parts_of_many_texts_are_passed_on_some_at_a_time():
+    texts = ["in lund and malmö the load is high"] * 500  # made up
+    batch = pa.RecordBatch.from_pydict({"question_id": list(range(500)), "text": texts})
+    out = list(naming._parts_of(12, together=1000)([batch]))
+    each = naming.bounded_parts(texts[0], 12)
+    assert max(x.num_rows for x in out) < 1000 + len(each) and len(out) > 5
+    assert sum((x.column(3).to_pylist() for x in out), []) == [x["name"] for x in each] * 500
+    assert sum((x.column(0).to_pylist() for x in out), []) == [i for i in range(500) for _ in each]
