@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from itertools import islice
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capacity_kb.plans.embedders import Embedder
-from capacity_kb.plans.index import VectorIndex, embed_texts
+from capacity_kb.plans.index import VectorIndex
 from capacity_kb.session import ship_package
 
 #: Tokens of a passage, tokens that it shares with the one before, and where a text is cut if possible.
@@ -19,7 +22,9 @@ CHUNK_SIZE, CHUNK_OVERLAP, SEPARATOR = 512, 50, "\n\n"
 
 _TOKEN = re.compile(r"[^ \t\n\r]+")
 
-PASSAGE = "array<struct<passage_no:int,tokens:int,passage:string>>"
+PASSAGES = "id string, text_hash string, passage_no int, tokens int, passage string, embedding array<float>"
+_ARROW = pa.schema([("id", pa.string()), ("text_hash", pa.string()), ("passage_no", pa.int32()), ("tokens", pa.int32()),
+                    ("passage", pa.string()), ("embedding", pa.list_(pa.float32()))])
 
 
 def cut_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, separator: str = SEPARATOR) -> list[tuple[int, int, str]]:
@@ -44,16 +49,24 @@ def cut_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVER
     return passages
 
 
-def passages_of(text: Column, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, separator: str = SEPARATOR) -> Column:
-    """The passages of a text column as an array of (passage_no, tokens, passage)."""
+def embedded_passages(texts: DataFrame, embedder: Embedder, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
+                      separator: str = SEPARATOR) -> DataFrame:
+    """The passages of documents (id, text_hash, text) with their vectors: (id, text_hash, passage_no, tokens, passage, embedding)."""
     if not 0 <= overlap < size or not separator:
         raise ValueError("passages need a separator and an overlap below their size")
+    return texts.select("id", "text_hash", "text").mapInArrow(_cut_and_embed(embedder.encode, size, overlap, separator), PASSAGES)
 
-    @F.pandas_udf(PASSAGE)
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: [dict(zip(("passage_no", "tokens", "passage"), p)) for p in cut_text(x, size, overlap, separator)])
 
-    return cut(text)
+def _cut_and_embed(encode, size: int, overlap: int, separator: str, together: int = 512):
+    """A ``mapInArrow`` function that holds ``together`` passages and their vectors at a time."""
+    def run(batches):
+        rows = ((key.as_py(), text_hash.as_py(), *passage) for batch in batches for key, text_hash, text in zip(*batch.columns)
+                for passage in cut_text(text.as_py(), size, overlap, separator))
+        while some := list(islice(rows, together)):
+            vectors = [np.asarray(v, dtype=np.float32) for v in encode(pd.Series([r[-1] for r in some], dtype=object))]
+            columns = [pa.array(c, t) for c, t in zip([*zip(*some), vectors], _ARROW.types)]
+            yield pa.RecordBatch.from_arrays(columns, schema=_ARROW)
+    return run
 
 
 class PassageIndex(VectorIndex):
@@ -87,7 +100,6 @@ def sync_passages(index: PassageIndex, snapshot: DataFrame, embedder: Embedder,
     fresh = texts.join(current.select(*same).distinct(), same, "left_anti")
     if not index.exists() or not fresh.isEmpty() or not current.join(texts.select(*same), same, "left_anti").isEmpty():
         kept = current.join(texts.select(*same), same, "left_semi").withColumn("embedded", F.lit(False))
-        new = fresh.select(*same, F.inline(passages_of(F.col("text"), size, overlap, separator)))
-        new = new.withColumn("embedding", embed_texts(embedder, F.col("passage"), spark)).withColumn("embedded", F.lit(True))
+        new = embedded_passages(fresh, embedder, size, overlap, separator).withColumn("embedded", F.lit(True))
         index.write_version(kept.unionByName(new))
     return index.read().select("id", "passage_no", "tokens", "passage", "embedding", "embedded")

@@ -246,3 +246,13 @@ def test_parts_of_many_texts_are_passed_on_some_at_a_time():
     assert max(x.num_rows for x in out) < 1000 + len(each) and len(out) > 5
     assert sum((x.column(3).to_pylist() for x in out), []) == [x["name"] for x in each] * 500
     assert sum((x.column(0).to_pylist() for x in out), []) == [i for i in range(500) for _ in each]
+
+
+def test_passages_are_embedded_some_at_a_time():
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (7, 0, 30, 12)]  # made up
+    batch = pa.RecordBatch.from_pydict({"id": list("abcd"), "text_hash": list("efgh"), "text": texts})
+    sizes = []
+    run = passages._cut_and_embed(lambda x: sizes.append(len(x)) or [[float(len(t))] for t in x], 5, 1, "\n\n", together=4)
+    rows = [r for out in run([batch, batch]) for r in out.to_pylist()]
+    assert [(r["id"], r["passage_no"], r["tokens"], r["passage"]) for r in rows] == [(i, *p) for i, t in zip("abcdabcd", texts * 2) for p in passages.cut_text(t, 5, 1)]
+    assert max(sizes) == 4 and all(r["embedding"] == [len(r["passage"])] for r in rows)
