@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capacity_kb.llm.text import WHITE_SPACE, packed, stored, unpacked
+from capacity_kb.llm.text import WHITE_SPACE, packed, slices, stored, unpacked
 from capacity_kb.session import ship_package
 from capacity_kb.sources import read_table
 
@@ -34,9 +34,9 @@ def _long_enough(key: bytes, least: int) -> bool:
 def _line_hashes(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_128_digest
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch)):
             keys, ids, lines = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
                 for i, line in enumerate(text.as_buffer().to_pybytes().split(b"\n")):
                     if _long_enough(key := line_key(line), least):
                         keys.append(digest(key))
@@ -125,14 +125,14 @@ def kept_lines(text: str | None, keep: bytes | None) -> tuple[list[str], int]:
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (part for batch in batches for part in slices(batch)):
         texts, before, dropped = [], [], []
-        for text, keep in zip(batch["text"].to_pylist(), batch["keep"].to_pylist(), strict=True):
+        for text, keep in zip(part["text"].to_pylist(), part["keep"].to_pylist(), strict=True):
             kept, n = kept_lines(text, keep)
             texts.append("\n".join(kept))
             before.append(n)
             dropped.append(n - len(kept))
-        yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.string()), batch["rest"], pa.array(before, pa.int64()),
+        yield pa.record_batch([part["doc_id"], pa.array(texts, pa.string()), part["rest"], pa.array(before, pa.int64()),
                                pa.array(dropped, pa.int64())], names=["doc_id", "text", "rest", "n_lines", "n_dropped"])
 
 

@@ -7,7 +7,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +63,10 @@ class WordEncoder(dict):
         return self.ids(first) + b"".join(map(self.__getitem__, rest))
 
 
-@lru_cache(1)
-def _encoder(folder: str) -> WordEncoder:
-    return WordEncoder(folder)
-
-
 def _pieces(folder: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(folder or os.environ["TOKENIZER_DIR"]).encode
+        # Every task has its own: kept in the worker, vocabulary and words would take memory from all later work.
+        encode = WordEncoder(folder or os.environ["TOKENIZER_DIR"]).encode
         end = np.array([END_OF_TEXT_ID], "<u4").tobytes()
         for batch in batches:
             rows = []

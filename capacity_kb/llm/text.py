@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from capacity_kb.session import fresh_dir
 
-#: Bytes of text worked on at once. A longer single text is taken alone.
-SLICE_BYTES = 1 << 20
+#: Bytes of text worked on at once; hashing their words takes some 60 times as much. A longer single text is taken alone.
+SLICE_BYTES = 1 << 18
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
