@@ -16,7 +16,7 @@ from capacity_kb.operators import rag
 from capacity_kb.operators.kb import DOC_COLUMNS, table_changes
 from capacity_kb.operators.naming import compared, named_sites
 from capacity_kb.operators.search import DEFAULT_K, knn_candidates, query_filter_columns, rank_candidates
-from capacity_kb.operators.vectors import hashed_token_counts
+from capacity_kb.operators.vectors import hashed_token_vectors
 from capacity_kb.plans.answers import answer_pending
 from capacity_kb.plans.embedders import Embedder
 from capacity_kb.plans.index import VectorIndex, embed_texts
@@ -38,16 +38,14 @@ class TokenCounts:
 
 def embedded_tokens(texts: DataFrame, key: str, text: str, embedder: TokenCounts | Embedder) -> DataFrame:
     """Components other than 0 of each text's vector, and its length: (key, tokens, norm). Texts without any have no row."""
+    norm = F.sqrt(F.aggregate("tokens", F.lit(0.0), lambda total, x: total + x["value"] * x["value"]))
     if isinstance(embedder, TokenCounts):
-        counts = hashed_token_counts(texts, key, text, embedder.dim)
-        pair = F.struct("bucket", F.col("token_count").cast("double").alias("value"))
-        rows = counts.groupBy(key).agg(F.array_sort(F.collect_list(pair)).alias("tokens"))  # at most ``dim`` of them
+        rows = hashed_token_vectors(texts, key, text, embedder.dim)
     else:
         vectors = texts.where(F.col(text).isNotNull()).select(key, embed_texts(embedder, F.col(text), texts.sparkSession).alias("v"))
         pairs = F.transform("v", lambda x, i: F.struct(i.alias("bucket"), x.cast("double").alias("value")))
-        rows = vectors.select(key, F.filter(pairs, lambda x: x["value"] != 0).alias("tokens"))
-    norm = F.sqrt(F.aggregate("tokens", F.lit(0.0), lambda total, x: total + x["value"] * x["value"]))
-    return rows.select(key, F.col("tokens").cast(TOKENS), norm.alias("norm")).where("norm > 0")
+        rows = vectors.select(key, F.filter(pairs, lambda x: x["value"] != 0).alias("tokens")).where(norm > 0)
+    return rows.select(key, F.col("tokens").cast(TOKENS), norm.alias("norm"))
 
 
 class TextIndex(VectorIndex):

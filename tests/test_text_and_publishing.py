@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from capacity_kb.operators import kb, naming, search
+from capacity_kb.operators import kb, naming, search, vectors
 from capacity_kb.plans import jobs, passages, publish, summary, text_index, upsert
 from capacity_kb.plans.embedders import HashingEmbedder
 from capacity_kb.plans.index import IndexMismatch
@@ -50,6 +50,16 @@ def test_a_text_search_passes_on_only_the_best_documents(spark, tmp_path, monkey
     assert ranked == [3 + 4 + 2]
 
 
+def test_tokens_of_a_text_are_counted_without_a_row_for_each(spark):
+    texts = spark.createDataFrame([("a", "Load 3, load"), ("a", "load"), ("b", None), ("c", "!"), ("d", "Łódź week łódź"), (None, "x")], "id string, text string")
+    got = text_index.embedded_tokens(texts, "id", "text", text_index.TokenCounts(16))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan
+    counts = vectors.hashed_token_counts(texts, "id", "text", 16).collect()
+    wanted = {key: sorted((r.bucket, float(r.token_count)) for r in counts if r.id == key) for key in ("a", "d", None)}
+    assert {r.id: [tuple(x) for x in r.tokens] for r in got.collect()} == wanted
+
+
 def test_answers_come_from_the_stored_index_once_each(spark, tmp_path):
     docs = [("a", "overflow at Lund"), ("b", "room at Malmö"), ("c", None)]
     snapshot = spark.createDataFrame([(i, 1, dt.date(2024, 1, 1), "W", "warehouse", t) for i, t in docs],
